@@ -1,0 +1,30 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is shipped to every executor; the tables
+# broadcast here are narrow (an id and a name), so this stays well under the
+# broadcast size limit.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (a bounded ``limit`` count, not a full scan)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(
+    facts: DataFrame,
+    dim: DataFrame,
+    on: str | Sequence[str] | Column,
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join a dimension table: broadcast when it is proven small, shuffle join otherwise."""
+    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+    return facts.join(side, on, how)
