@@ -132,7 +132,8 @@ def due_customer_count_changes(
 ) -> DataFrame:
     """The listing-count change check restricted to customers whose report is due on ``as_of``."""
     due = customers_due(customers_reports, as_of)
-    return product_count_change(product_hist, as_of).join(due, "customers_id", "left_semi")
+    changes = product_count_change(product_hist, as_of)
+    return changes.join(due, "customers_id", "left_semi").select(*changes.columns)
 
 
 def catalog_orphan_rows(products: DataFrame, online_stores: DataFrame, customers: DataFrame) -> DataFrame:

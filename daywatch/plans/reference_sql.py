@@ -31,7 +31,7 @@ def reference_sql(
 
     Without ``as_of`` the date is the latest ``report_date`` of table ``latest_of``.
     """
-    text = resources.files("daywatch.plans").joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    template = Template(_text(name))
     if as_of is not None:
         values: dict[str, object] = {
             "as_of": _date(as_of),
@@ -42,7 +42,19 @@ def reference_sql(
         latest = f"(SELECT max(report_date) FROM {latest_of})"
         values = {"as_of": latest, "yday": f"({latest} - 1)", "week_ago": f"({latest} - 7)"}
     values.update(params)
-    return Template(text).substitute(values)
+    # A placeholder named like another reference query embeds that query's SQL for the same date.
+    for ident in template.get_identifiers():
+        if ident not in values and _exists(ident):
+            values[ident] = reference_sql(ident, as_of, latest_of, **params)
+    return template.substitute(values)
+
+
+def _text(name: str) -> str:
+    return resources.files("daywatch.plans").joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def _exists(name: str) -> bool:
+    return resources.files("daywatch.plans").joinpath(f"{name}.sql").is_file()
 
 
 def sql_list(values: list[str] | tuple[str, ...]) -> str:

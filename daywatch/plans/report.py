@@ -112,12 +112,15 @@ def run_checks(
     search_hist: DataFrame,
     as_of: AsOf,
     regions: Sequence[str] | None = None,
-    materialize: bool = False,
+    materialize: bool = True,
 ) -> DataFrame:
     """Rows of all twelve daily checks for ``as_of`` in one exceptions table.
 
     ``region`` holds ``market`` for the search checks; keys a check does not
     have are null; ``unknown_availability`` puts its count in ``tday``.
+    With ``materialize`` (the default) the shared listing rollup is written
+    with an eager ``checkpoint`` before the checks are planned, so the history
+    is scanned once instead of once per listing check.
     """
     listing = checks.in_regions(two_day_slice(product_hist, as_of), regions)
     rollup = daily_listing_rollup(listing)
