@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from daywatch.functions.dates import DateLike, to_date
 from daywatch.operators import rollup as rollup_ops
-from daywatch.plans import approx, catalog, checks, history, listings, owners, profiling, report
+from daywatch.plans import approx, catalog, checks, history, listings, models, owners, profiling, report
 from daywatch.sources import export, ingest
 from daywatch.sources.paths import default_output
 from daywatch.sources.tables import load_tables, table_path
@@ -403,3 +403,17 @@ def export_history(
         end = end or bounds[1]
     out = out or _output(spark, "export_history", base, str(start), str(end))
     return export.export_history(search_hist, t.customers, start, end, out)
+
+
+# --- learned baselines ---------------------------------------------------------------------------
+
+
+def listing_anomaly_model(spark: SparkSession, base: str, as_of: DateLike | None = None) -> DataFrame:
+    """Score each store's day-over-day movements against its learned normal movement."""
+    product_hist = load_tables(spark, base).product_hist
+    return models.listing_anomaly_model(product_hist, _as_of(product_hist, as_of))
+
+
+def listing_count_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """One-day-ahead listing-count forecasts per store and customer over the whole history."""
+    return models.listing_count_forecast(load_tables(spark, base).product_hist)
