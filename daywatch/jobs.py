@@ -317,6 +317,12 @@ def run_checks(
     return report.run_checks(product_hist, t.search_hist, _as_of(product_hist, as_of), regions)
 
 
+def exceptions_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Exceptions per report date, region and check over the whole history."""
+    t = load_tables(spark, base)
+    return report.exceptions_by_day(t.product_hist, t.search_hist)
+
+
 def regions_with_exceptions(spark: SparkSession, base: str, as_of: DateLike | None = None) -> DataFrame:
     """Regions where at least one check fired."""
     t = load_tables(spark, base)

@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daywatch.functions.dates import DateLike, date_range, lit_date, to_date
-from daywatch.operators.compare import AsOf, DateSpan, two_day_slice
+from daywatch.operators.compare import AsOf, DateSpan, history_span, two_day_slice
 from daywatch.operators.rollup import daily_listing_rollup
 from daywatch.plans import checks
 from daywatch.sources.paths import ensure_checkpoint_dir
@@ -336,3 +336,17 @@ def daily_quality_backfill(
     if regions is not None:
         result = result.where(F.col("region").isin(list(regions)))
     return result
+
+
+def exceptions_by_day(product_hist: DataFrame, search_hist: DataFrame, span: DateSpan | None = None) -> DataFrame:
+    """Exceptions per report date, region and check over a span (default: the whole history).
+
+    Every date is checked against the day before in one pass over the span,
+    so a persistent problem (many days in a row) can be told from a one-off
+    bad load. Only (date, region, check) combinations that fired appear.
+    """
+    span = span or history_span(product_hist)
+    exceptions = run_checks(product_hist, search_hist, span)
+    return exceptions.groupBy("report_date", "region", "check_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_exceptions")
+    )

@@ -178,3 +178,15 @@ def test_discover_regions_junk_is_case_sensitive(spark):
     customers = spark.createDataFrame([(1, "Brand Global"), (2, "BRAND GLOBAL"), (3, "Brand UK")], "id bigint, name string")
     regions = sorted(r.region for r in catalog.discover_regions(products, stores, customers).collect())
     assert regions == ["AL", "UK"]
+
+
+def test_exceptions_by_day_counts_single_date_runs(spark):
+    tables = jobs.load_tables(spark, data_dir("odd"))
+    by_day = report.exceptions_by_day(tables.product_hist, tables.search_hist)
+    for d in (dt.date(2024, 2, 2), dt.date(2024, 3, 1)):
+        one = report.run_checks(tables.product_hist, tables.search_hist, d, materialize=False)
+        expected = one.groupBy("report_date", "region", "check_id").agg(F.count(F.lit(1)).alias("n_exceptions"))
+        got = by_day.where(F.col("report_date") == F.lit(d))
+        assert spark_rows(got) == spark_rows(expected), d
+    first = tables.product_hist.agg(F.min("report_date")).first()[0]
+    assert by_day.where(F.col("report_date") <= F.lit(first)).count() == 0
