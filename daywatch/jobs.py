@@ -14,6 +14,7 @@ session's warehouse).
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -352,14 +353,19 @@ def daily_quality_backfill(
     regions: Sequence[str] | None = None,
     out: str | None = None,
 ) -> DataFrame:
-    """Run the daily report for every date of a range (default: the whole history), resumably."""
+    """Run the daily report for every date of a range (default: the whole history).
+
+    Pass ``out`` to make the backfill resumable: a rerun with the same
+    ``out`` skips the dates already finished there. Without it the run
+    writes to a new folder in the warehouse.
+    """
     t = load_tables(spark, base)
     product_hist = t.product_hist
     if start is None or end is None:
         bounds = product_hist.agg(F.min("report_date"), F.max("report_date")).first()
         start = start or bounds[0]
         end = end or bounds[1]
-    out = out or _output(spark, "daily_quality_backfill", base)
+    out = out or _output(spark, "daily_quality_backfill", base, uuid.uuid4().hex)
     return report.daily_quality_backfill(product_hist, t.search_hist, start, end, out, regions)
 
 

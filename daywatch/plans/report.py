@@ -218,8 +218,9 @@ def _with_markers(exceptions: DataFrame, scope: DataFrame) -> DataFrame:
 
 
 def _write_partitioned(df: DataFrame, path: str) -> None:
+    # Range partitioning keeps each (date, region) in few files yet splits a busy region over tasks.
     (
-        df.repartition(*SCOPE)
+        df.repartitionByRange(*SCOPE, "check_id", "online_store")
         .sortWithinPartitions("check_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

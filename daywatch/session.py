@@ -14,14 +14,19 @@ def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
     """Settings the daily checks rely on.
 
     * Dates and capture times are compared in UTC.
-    * AQE coalesces the many small post-aggregation partitions, splits skewed
-      partitions, and re-plans joins from runtime sizes.
+    * AQE coalesces the many small post-aggregation partitions toward the
+      advisory size (not toward the default parallelism), splits skewed
+      partitions, and re-plans joins from runtime sizes. Size
+      ``shuffle_partitions`` for the largest shuffle (about 2-3 per core on a
+      cluster); AQE merges what the smaller ones do not need.
     * Dynamic partition overwrite lets a rerun replace only the partitions it writes.
     """
     conf = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.parquet.filterPushdown": "true",
