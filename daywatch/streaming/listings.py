@@ -162,8 +162,13 @@ def start_listing_stream(
         t.create(spark)
 
     def on_counts(batch: DataFrame, batch_id: int) -> None:
-        tables.counts.write_batch(batch, batch_id)
-        _reevaluate_void_alerts(tables, batch, batch_id)
+        # The batch feeds two writes; keep it rather than re-running the micro-batch plan.
+        batch.persist()
+        try:
+            tables.counts.write_batch(batch, batch_id)
+            _reevaluate_void_alerts(tables, batch, batch_id)
+        finally:
+            batch.unpersist()
 
     def on_unknown(batch: DataFrame, batch_id: int) -> None:
         tables.unknown.write_batch(batch, batch_id)
