@@ -52,7 +52,9 @@ def availability_transitions(product_hist: DataFrame, as_of: DateLike) -> DataFr
 
     A listing's state on a day is its greatest non-null availability text in
     binary order (null only when all its rows are null); listings present on
-    one day only are left out; null states form their own groups.
+    one day only are left out; null states form their own groups. The state
+    is taken as the greatest of the listing's distinct values that day, which
+    keeps the aggregation hash-based (a listing has a handful of states).
     """
     t, y = to_date(as_of), previous_day(as_of)
     day = F.col("report_date")
@@ -60,8 +62,8 @@ def availability_transitions(product_hist: DataFrame, as_of: DateLike) -> DataFr
     per_listing = rows.groupBy(*LISTING).agg(
         F.max(F.when(day == lit_date(t), F.lit(1))).alias("t_p"),
         F.max(F.when(day == lit_date(y), F.lit(1))).alias("y_p"),
-        F.max(F.when(day == lit_date(t), F.col("availability"))).alias("to_state"),
-        F.max(F.when(day == lit_date(y), F.col("availability"))).alias("from_state"),
+        F.array_max(F.collect_set(F.when(day == lit_date(t), F.col("availability")))).alias("to_state"),
+        F.array_max(F.collect_set(F.when(day == lit_date(y), F.col("availability")))).alias("from_state"),
     )
     both = per_listing.where(F.col("t_p").isNotNull() & F.col("y_p").isNotNull())
     return both.groupBy("region", "online_store", "from_state", "to_state").agg(

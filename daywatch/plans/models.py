@@ -2,7 +2,8 @@
 
 Both models are fitted and applied with grouped aggregates and windows over
 daily summaries (one row per key and day), never over raw rows, and never
-gather more than one key's daily series in a task.
+gather more than one key's daily series in a task. The history is scanned
+once per model.
 
 * ``listing_anomaly_model`` learns, per store and measure (listing count,
   void count, mean rating), the median and the median absolute deviation
@@ -27,6 +28,7 @@ from daywatch.functions.dates import DateLike, lit_date, previous_day
 from daywatch.functions.measures import mean_of, summed
 from daywatch.operators.compare import DateSpan, compare_days, drop_null_keys
 from daywatch.operators.rollup import listing_components
+from daywatch.sources.paths import ensure_checkpoint_dir
 
 STORE = ["region", "online_store"]
 STORE_CUSTOMER = ["region", "online_store", "customers_id"]
@@ -37,27 +39,39 @@ MEANAD_TO_SD = 1.2533
 PERCENTILE_ACCURACY = 1000
 
 
+def _store_days(product_hist: DataFrame, span: DateSpan) -> DataFrame:
+    """One row per (report_date, store) over the span and its baseline day, with every measure's components."""
+    comps = listing_components(product_hist).where(
+        F.col("report_date").between(lit_date(previous_day(span.start)), lit_date(span.end))
+    )
+    not_void = F.col("availability") != F.lit("void")
+    return comps.groupBy("report_date", *STORE).agg(
+        F.sum("n_rpc").alias("listing_count"),
+        F.sum(F.when(F.col("availability") == F.lit("void"), F.col("n_rpc"))).alias("void_count"),
+        F.sum(F.when(not_void, F.col("rating_sum"))).alias("rating_sum"),
+        F.sum(F.when(not_void, F.col("rating_n"))).alias("rating_n"),
+    )
+
+
 def _store_movements(product_hist: DataFrame, span: DateSpan) -> DataFrame:
-    """Per (report_date, store, measure): today's value, yesterday's value and the change."""
-    comps = listing_components(product_hist)
-    void = comps.where(F.col("availability") == F.lit("void"))
-    not_void = comps.where(F.col("availability") != F.lit("void"))
-    parts = [
-        ("listing_count", compare_days(comps, STORE, summed("n_rpc"), span, value_type="double", diffs=False)),
-        ("void_count", compare_days(void, STORE, summed("n_rpc"), span, value_type="double", diffs=False)),
-        (
-            "mean_rating",
-            compare_days(
-                not_void, STORE, mean_of("rating_sum", "rating_n"), span, fill_value=0.0, value_type="double",
-                diffs=False,
-            ),
-        ),
-    ]
+    """Per (report_date, store, measure): today's value, yesterday's value and the change.
+
+    The history is scanned once into a small per-store daily table (saved with
+    ``checkpoint``); the three measures are aligned from that table.
+    """
+    ensure_checkpoint_dir(product_hist.sparkSession)
+    days = drop_null_keys(_store_days(product_hist, span), STORE).checkpoint(eager=True)
+    measures = {
+        "listing_count": summed("listing_count"),
+        "void_count": summed("void_count"),
+        "mean_rating": mean_of("rating_sum", "rating_n"),
+    }
     out = None
-    for measure, df in parts:
-        piece = df.select("report_date", *STORE, F.lit(measure).alias("measure"), "tday", "yday")
+    for name, measure in measures.items():
+        aligned = compare_days(days, STORE, measure, span, fill_value=0.0, value_type="double", diffs=False)
+        piece = aligned.select("report_date", *STORE, F.lit(name).alias("measure"), "tday", "yday")
         out = piece if out is None else out.unionByName(piece)
-    return out.withColumn("change", F.col("tday") - F.col("yday"))
+    return out.withColumn("change", F.col("tday") - F.col("yday")).checkpoint(eager=True)
 
 
 def listing_anomaly_model(

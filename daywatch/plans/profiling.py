@@ -101,8 +101,9 @@ def hot_customer_store_load(product_hist: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.count_distinct("online_store").cast("bigint").alias("n_stores"),
     )
-    per_day = product_hist.groupBy("report_date").agg(F.count(F.lit(1)).alias("_day_rows"))
-    # One row per day: adaptive execution broadcasts it from its measured size.
+    # Day totals come from the per-customer counts, not a second scan; one row
+    # per day, so adaptive execution broadcasts it from its measured size.
+    per_day = per_customer.groupBy("report_date").agg(F.sum("n_rows").alias("_day_rows"))
     joined = per_customer.join(per_day, "report_date")
     return joined.select(
         "report_date",
@@ -115,9 +116,11 @@ def hot_customer_store_load(product_hist: DataFrame) -> DataFrame:
 
 def owner_customer_conflicts(product_hist: DataFrame) -> DataFrame:
     """Customers seen under more than one exact brand owner text on a day."""
-    rows = drop_null_keys(product_hist, ["customers_id", "brand_owner"])
-    per_customer = rows.groupBy("report_date", "customers_id").agg(
-        F.count_distinct("brand_owner").cast("bigint").alias("n_owners"),
+    keys = ["report_date", "customers_id", "brand_owner"]
+    # Distinct spellings first (hash-based, partially aggregated), then text min/max over that small set.
+    spellings = drop_null_keys(product_hist, keys).select(*keys).distinct()
+    per_customer = spellings.groupBy("report_date", "customers_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_owners"),
         F.min("brand_owner").alias("min_owner"),
         F.max("brand_owner").alias("max_owner"),
     )
