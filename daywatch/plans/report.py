@@ -219,8 +219,9 @@ def _with_markers(exceptions: DataFrame, scope: DataFrame) -> DataFrame:
 
 def _write_partitioned(df: DataFrame, path: str) -> None:
     # Range partitioning keeps each (date, region) in few files yet splits a busy region over tasks.
+    finer = [c for c in ("check_id", "online_store") if c in df.columns]
     (
-        df.repartitionByRange(*SCOPE, "check_id", "online_store")
+        df.repartitionByRange(*SCOPE, *finer)
         .sortWithinPartitions("check_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
