@@ -15,9 +15,10 @@ from daywatch.functions.measures import nan_to_null
 from daywatch.operators.compare import drop_null_keys
 
 # Relative standard deviation of the distinct-count sketches. 1% keeps three
-# standard deviations within 3%; 1.5% keeps 2.6 within 4%, inside a 5% bound.
+# standard deviations within 3%; 1.9% keeps 2.6 standard deviations (99%)
+# within 5% with half the sketch size per group.
 LISTINGS_RSD = 0.01
-COVERAGE_RSD = 0.015
+COVERAGE_RSD = 0.019
 # Rank accuracy of percentile_approx: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 

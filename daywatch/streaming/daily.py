@@ -70,7 +70,11 @@ def start_daily_quality(
         # Rows of date d are captured from d on; d is final once captures reach d + 1 + lateness.
         last_final = captured - _dt.timedelta(days=1 + lateness_days)
         if last_final >= first_date:
-            report.daily_quality_backfill(product_hist, search_hist, first_date, last_final, out, regions)
+            # Dates that became final in this batch are reported together in one pass.
+            span_days = (last_final - first_date).days + 1
+            report.daily_quality_backfill(
+                product_hist, search_hist, first_date, last_final, out, regions, chunk_days=span_days
+            )
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "5 minutes"}
     return (
