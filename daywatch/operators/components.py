@@ -5,8 +5,8 @@ propagated by min-label iteration: each text takes the smallest label among
 its ids, each id the smallest label among its texts, until no label changes.
 Every round is two joins and two aggregations over the distinct edge list
 (partially aggregated before each shuffle); the changed-label count is the
-only value brought to the driver. Lineage is cut with ``checkpoint`` in the
-session's checkpoint folder every round, so a long chain of rounds neither
+only value brought to the driver. Every round's labels are written as a
+table in the session's checkpoint folder, so a long chain of rounds neither
 grows the plan nor is lost with an executor.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daywatch.sources.paths import ensure_checkpoint_dir
+from daywatch.sources.paths import materialize
 
 
 def min_label_components(edges: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -24,18 +24,18 @@ def min_label_components(edges: DataFrame, id_col: str, text_col: str) -> DataFr
     Returns ``id_col, component_id``. Terminates when a round changes no
     label; the number of rounds is bounded by the graph's diameter.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = edges.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).distinct().checkpoint()
-    labels = links.select("_id").distinct().withColumn("_label", F.col("_id")).checkpoint()
+    links = materialize(edges.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).distinct(), "links")
+    labels = materialize(links.select("_id").distinct().withColumn("_label", F.col("_id")), "labels")
     while True:
         text_labels = links.join(labels, "_id").groupBy("_text").agg(F.min("_label").alias("_tlabel"))
         proposed = links.join(text_labels, "_text").groupBy("_id").agg(F.min("_tlabel").alias("_new"))
-        updated = (
-            labels.join(proposed, "_id", "left")
-            .select("_id", F.least(F.col("_label"), F.coalesce(F.col("_new"), F.col("_label"))).alias("_label"),
-                    (F.col("_new") < F.col("_label")).alias("_changed"))
-            .checkpoint()
+        updated = materialize(
+            labels.join(proposed, "_id", "left").select(
+                "_id",
+                F.least(F.col("_label"), F.coalesce(F.col("_new"), F.col("_label"))).alias("_label"),
+                (F.col("_new") < F.col("_label")).alias("_changed"),
+            ),
+            "labels",
         )
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.select("_id", "_label")

@@ -28,7 +28,7 @@ from daywatch.functions.dates import DateLike, lit_date, previous_day
 from daywatch.functions.measures import mean_of, summed
 from daywatch.operators.compare import DateSpan, compare_days, drop_null_keys
 from daywatch.operators.rollup import listing_components
-from daywatch.sources.paths import ensure_checkpoint_dir
+from daywatch.sources.paths import materialize
 
 STORE = ["region", "online_store"]
 STORE_CUSTOMER = ["region", "online_store", "customers_id"]
@@ -56,11 +56,10 @@ def _store_days(product_hist: DataFrame, span: DateSpan) -> DataFrame:
 def _store_movements(product_hist: DataFrame, span: DateSpan) -> DataFrame:
     """Per (report_date, store, measure): today's value, yesterday's value and the change.
 
-    The history is scanned once into a small per-store daily table (saved with
-    ``checkpoint``); the three measures are aligned from that table.
+    The history is scanned once into a small per-store daily table (written to
+    the checkpoint folder); the three measures are aligned from that table.
     """
-    ensure_checkpoint_dir(product_hist.sparkSession)
-    days = drop_null_keys(_store_days(product_hist, span), STORE).checkpoint(eager=True)
+    days = materialize(drop_null_keys(_store_days(product_hist, span), STORE), "store_days")
     measures = {
         "listing_count": summed("listing_count"),
         "void_count": summed("void_count"),
@@ -71,7 +70,7 @@ def _store_movements(product_hist: DataFrame, span: DateSpan) -> DataFrame:
         aligned = compare_days(days, STORE, measure, span, fill_value=0.0, value_type="double", diffs=False)
         piece = aligned.select("report_date", *STORE, F.lit(name).alias("measure"), "tday", "yday")
         out = piece if out is None else out.unionByName(piece)
-    return out.withColumn("change", F.col("tday") - F.col("yday")).checkpoint(eager=True)
+    return materialize(out.withColumn("change", F.col("tday") - F.col("yday")), "store_movements")
 
 
 def listing_anomaly_model(

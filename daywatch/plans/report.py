@@ -5,9 +5,9 @@ common schema. All regions are computed together (region is a group key of
 every check), never one region at a time. The listing checks share one
 rollup of ``product_hist`` over the days they need: the raw history is
 scanned once and reduced to additive components per (day, region, store,
-customer, owner, availability); with ``materialize`` that rollup is saved
-with ``checkpoint`` in the session's checkpoint folder and the ten listing
-checks aggregate the small table instead of re-reading the history.
+customer, owner, availability); with ``materialize`` that rollup is written as a
+Parquet table in the session's checkpoint folder and the ten listing checks
+aggregate the small table instead of re-reading the history.
 
 ``as_of`` is a date or a ``DateSpan``; a span computes every date of the
 range in the same single pass (see ``operators.compare``).
@@ -42,7 +42,7 @@ from daywatch.functions.dates import DateLike, date_range, lit_date, to_date
 from daywatch.operators.compare import AsOf, DateSpan, history_span, two_day_slice
 from daywatch.operators.rollup import daily_listing_rollup
 from daywatch.plans import checks
-from daywatch.sources.paths import ensure_checkpoint_dir
+from daywatch.sources.paths import materialize as materialize_table
 
 NO_CHANGE = "NO CHANGE TODAY"
 EXCEPTIONS = "EXCEPTIONS"
@@ -118,15 +118,14 @@ def run_checks(
 
     ``region`` holds ``market`` for the search checks; keys a check does not
     have are null; ``unknown_availability`` puts its count in ``tday``.
-    With ``materialize`` (the default) the shared listing rollup is written
-    with an eager ``checkpoint`` before the checks are planned, so the history
-    is scanned once instead of once per listing check.
+    With ``materialize`` (the default) the shared listing rollup is written as
+    a table in the checkpoint folder before the checks are planned, so the
+    history is scanned once instead of once per listing check.
     """
     listing = checks.in_regions(two_day_slice(product_hist, as_of), regions)
     rollup = daily_listing_rollup(listing)
     if materialize:
-        ensure_checkpoint_dir(product_hist.sparkSession)
-        rollup = rollup.checkpoint(eager=True)
+        rollup = materialize_table(rollup, "listing_rollup")
     search = checks.in_regions(two_day_slice(search_hist, as_of), regions, "market")
     parts = []
     for check_id, on_search in CHECK_ORDER:
@@ -269,13 +268,12 @@ def daily_quality_report(
     day before. Rerunning a date replaces its (date, region) scope.
     """
     spark = product_hist.sparkSession
-    ensure_checkpoint_dir(spark)
-    exceptions = run_checks(product_hist, search_hist, as_of, regions, materialize=True).checkpoint(eager=True)
+    exceptions = materialize_table(run_checks(product_hist, search_hist, as_of, regions, materialize=True), "exceptions")
     if regions is None:
         scope = default_scope(product_hist, search_hist, as_of)
     else:
         scope = given_scope(spark, as_of, regions)
-    status = check_status(exceptions, scope).checkpoint(eager=True)
+    status = materialize_table(check_status(exceptions, scope), "status")
     write_report(exceptions, status, out, all_regions=regions is None)
     span = _as_span(as_of)
     written = read_status(spark, out).where(F.col("report_date").between(lit_date(span.start), lit_date(span.end)))

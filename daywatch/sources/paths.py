@@ -2,16 +2,17 @@
 
 Output tables default to a ``daywatch`` folder in the session's warehouse
 (``spark.sql.warehouse.dir``), which on a cluster is shared storage. Lineage
-is cut with ``DataFrame.checkpoint`` in the folder the cluster names in
-``spark.checkpoint.dir``; only when that is unset is a folder inside the
-warehouse used instead.
+is cut by writing intermediate tables (``materialize``) or checkpoints into
+the folder the cluster names in ``spark.checkpoint.dir``; only when that is
+unset is a folder inside the warehouse used instead.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def warehouse_dir(spark: SparkSession) -> str:
@@ -32,3 +33,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     sc.setCheckpointDir(configured or posixpath.join(warehouse_dir(spark).rstrip("/"), "daywatch", "_checkpoints"))
     return sc.getCheckpointDir()
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint`` (the table survives lost executors
+    and later stages read the small result instead of recomputing it), but
+    stores columnar, compressed Parquet instead of serialized rows.
+    """
+    spark = df.sparkSession
+    root = ensure_checkpoint_dir(spark)
+    path = posixpath.join(root.rstrip("/"), "daywatch-tables", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
