@@ -69,3 +69,17 @@ def test_stream_reports_each_date_once_it_finished_loading(spark, scratch_dir):
     assert report.finished_dates(spark, f"{folder}/report") == {_day(0), _day(1)}
     assert sorted({r.report_date for r in status.collect()}) == [_day(0), _day(1)]
     assert status.where(F.col("status") == report.EXCEPTIONS).count() > 0  # day 0 has no yesterday
+
+
+def test_forecast_interval_covers_held_out_days(spark):
+    # Every forecast uses only the days before it, so coverage of the actual counts is a held-out measure.
+    from daywatch import jobs
+
+    from .conftest import data_dir
+
+    for folder in ("sf0.01", "odd"):
+        forecasts = models.listing_count_forecast(jobs.load_tables(spark, data_dir(folder)).product_hist)
+        scored = forecasts.where(F.col("actual").isNotNull())
+        inside = (F.col("actual") >= F.col("lower")) & (F.col("actual") <= F.col("upper"))
+        coverage = scored.agg(F.avg(inside.cast("double"))).first()[0]
+        assert coverage >= 0.9, (folder, coverage)
