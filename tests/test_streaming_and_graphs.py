@@ -169,3 +169,19 @@ def test_void_streaks_brute_force(spark):
     out = {r.trusted_rpc: r for r in listing_plans.void_streaks(listing_frame(spark, rows)).collect()}
     assert (out["P1"].longest_streak, out["P1"].streak_end) == (3, dt.date(2024, 2, 7))
     assert (out["P2"].longest_streak, out["P2"].streak_end) == (1, dt.date(2024, 2, 20))
+
+
+def test_versioned_table_replayed_batch_replaces_its_version(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from daywatch.streaming.versioned import VersionedTable
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    table = VersionedTable(os.path.join(scratch_dir, f"versions-{uuid.uuid4().hex[:8]}"), schema, ["k"])
+    table.create(spark)
+    assert table.current(spark).count() == 0
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    table.write_batch(spark.createDataFrame([("a", 5)], schema), 1)
+    # Batch 1 is replayed after a failure with different content: only the replay counts.
+    table.write_batch(spark.createDataFrame([("a", 2), (None, 7)], schema), 1)
+    assert sorted(spark_rows(table.current(spark)), key=repr) == sorted([("a", 2), ("b", 1), (None, 7)], key=repr)
