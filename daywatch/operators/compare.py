@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from daywatch.functions import rules
 from daywatch.functions.dates import DateLike, lit_date, previous_day, to_date
-from daywatch.functions.measures import Measure
+from daywatch.functions.measures import Measure, present
 
 DIFF_COLUMNS = ("nom_diff", "abs_diff", "dec_diff", "change")
 
@@ -141,6 +141,8 @@ def compare_days(
     measure: Measure,
     as_of: AsOf,
     *,
+    where: Column | None = None,
+    inner_keys: Sequence[str] | None = None,
     baseline_days: int = 1,
     date_col: str = "report_date",
     fill_value: float | int | None = 0,
@@ -150,14 +152,37 @@ def compare_days(
     """Align ``measure`` for ``as_of`` (``tday``) and ``as_of - baseline_days`` (``yday``) per key.
 
     Returns ``[report_date,] keys..., tday, yday`` plus the difference columns
-    when ``diffs``. Rows with a null key are dropped; a key absent on one day
-    gets ``fill_value``.
+    when ``diffs``. ``where`` filters rows first. Rows with a null key are
+    dropped; a key absent on one day gets ``fill_value``.
+
+    With ``inner_keys`` the measure is taken per (keys, inner_keys) group and
+    each day's value is the mean over the inner groups present that day (a
+    group with no rows that day does not enter the mean); the fill for an
+    absent key comes after the mean.
     """
-    roles = day_roles(drop_null_keys(df, keys), as_of, baseline_days, date_col)
-    aligned = roles.rows.groupBy(*roles.group, *keys).agg(
-        fill(measure(roles.today), fill_value, value_type).alias("tday"),
-        fill(measure(roles.baseline), fill_value, value_type).alias("yday"),
-    )
+    rows = df if where is None else df.where(where)
+    inner = list(inner_keys or [])
+    roles = day_roles(drop_null_keys(rows, [*keys, *inner]), as_of, baseline_days, date_col)
+    if not inner:
+        aligned = roles.rows.groupBy(*roles.group, *keys).agg(
+            fill(measure(roles.today), fill_value, value_type).alias("tday"),
+            fill(measure(roles.baseline), fill_value, value_type).alias("yday"),
+        )
+    else:
+        per_inner = roles.rows.groupBy(*roles.group, *keys, *inner).agg(
+            measure(roles.today).alias("_t"),
+            present(roles.today).alias("_tp"),
+            measure(roles.baseline).alias("_y"),
+            present(roles.baseline).alias("_yp"),
+        )
+
+        def mean(value: str, seen: str) -> Column:
+            return F.try_divide(F.sum(value).cast("double"), F.count(seen).cast("double"))
+
+        aligned = per_inner.groupBy(*roles.date_keys, *keys).agg(
+            fill(mean("_t", "_tp"), fill_value, value_type).alias("tday"),
+            fill(mean("_y", "_yp"), fill_value, value_type).alias("yday"),
+        )
     return with_diffs(aligned) if diffs else aligned
 
 

@@ -149,22 +149,19 @@ def void_spike_store_mean(product_hist: DataFrame, as_of: AsOf, regions: Sequenc
     fractional; a store missing on one day gets 0 there (after the mean).
     Two aggregations: per owner (partially aggregated), then per store.
     """
-    comps = listing_components(in_regions(product_hist, regions)).where(_availability_is(VOID))
-    roles = day_roles(drop_null_keys(comps, ["region", "online_store", "brand_owner"]), as_of)
-    per_owner = roles.rows.groupBy(*roles.group, "region", "online_store", "brand_owner").agg(
-        F.sum(F.when(roles.today, F.col("n_rpc"))).alias("t_n"),
-        F.max(F.when(roles.today, F.lit(1))).alias("t_p"),
-        F.sum(F.when(roles.baseline, F.col("n_rpc"))).alias("y_n"),
-        F.max(F.when(roles.baseline, F.lit(1))).alias("y_p"),
-    )
-
-    def mean(n: str, p: str) -> Column:
-        return F.coalesce(F.try_divide(F.sum(n).cast("double"), F.count(p).cast("double")), F.lit(0.0))
-
-    per_store = per_owner.groupBy(*roles.date_keys, *STORE).agg(
-        mean("t_n", "t_p").alias("tday"), mean("y_n", "y_p").alias("yday")
+    comps = listing_components(in_regions(product_hist, regions))
+    out = compare_days(
+        comps,
+        STORE,
+        summed("n_rpc"),
+        as_of,
+        where=_availability_is(VOID),
+        inner_keys=["brand_owner"],
+        fill_value=0.0,
+        value_type="double",
+        diffs=False,
     )
-    return _dated(per_store.where(rules.rise_rule("tday", "yday")), *STORE, "tday", "yday")
+    return _dated(out.where(rules.rise_rule("tday", "yday")), *STORE, "tday", "yday")
 
 
 def availability_shift_by_store(
