@@ -1,6 +1,6 @@
 """Command line: run a daywatch job against a folder of tables.
 
-    python -m daywatch report   --base /data/daywatch --out /data/dq [--as-of 2024-03-01] [--regions UK,DE]
+    python -m daywatch report   --base /data/daywatch --out /data/dq [--as-of 2024-03-01] [--regions UK,DE | catalog]
     python -m daywatch backfill --base /data/daywatch --out /data/dq --start 2024-02-01 --end 2024-03-06
     python -m daywatch query void_spike_by_store --base /data/daywatch [--as-of 2024-03-01] [--show 50]
     python -m daywatch ingest   --table product_hist --target /data/daywatch/product_hist.parquet FILE [FILE ...]
@@ -20,7 +20,9 @@ from daywatch.session import build_session
 from daywatch.sources import ingest
 
 
-def _regions(text: str | None) -> list[str] | None:
+def _regions(text: str | None) -> list[str] | str | None:
+    if text == "catalog":
+        return text
     return [r for r in text.split(",") if r] if text else None
 
 

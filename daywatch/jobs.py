@@ -335,12 +335,21 @@ def daily_quality_report(
     spark: SparkSession,
     base: str,
     as_of: DateLike | None = None,
-    regions: Sequence[str] | None = None,
+    regions: Sequence[str] | str | None = None,
     out: str | None = None,
 ) -> DataFrame:
-    """Run and write the daily report; return its status rows."""
+    """Run and write the daily report; return its status rows.
+
+    ``regions`` is a list, ``None`` for every region with listing or search
+    rows on the date or the day before, or ``"catalog"`` for the regions
+    discovered from the catalogued customers' names (``discover_regions``).
+    """
     t = load_tables(spark, base)
     product_hist = t.product_hist
+    if regions == "catalog":
+        # One row per region code: a short list, brought to the driver to scope the report.
+        found = catalog.discover_regions(t.products, t.online_stores, t.customers).collect()
+        regions = sorted(r.region for r in found)
     out = out or _output(spark, "daily_quality_report", base)
     return report.daily_quality_report(product_hist, t.search_hist, _as_of(product_hist, as_of), out, regions)
 

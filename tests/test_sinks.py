@@ -134,3 +134,15 @@ def test_export_round_trip_keeps_every_character(spark, scratch_dir):
     # A rerun replaces the extract of the customers it writes.
     again = export.export_history(hist, customers, TODAY, TODAY, out)
     assert spark_rows(again) == spark_rows(expected)
+
+
+def test_report_scoped_to_catalogue_regions(spark, scratch_dir):
+    base = data_dir("odd")
+    status = jobs.daily_quality_report(spark, base, as_of=TODAY, regions="catalog", out=_fresh(scratch_dir, "report"))
+    t = jobs.load_tables(spark, base)
+    from daywatch.plans import catalog
+
+    regions = {r.region for r in catalog.discover_regions(t.products, t.online_stores, t.customers).collect()}
+    rows = status.collect()
+    assert {r.region for r in rows} == regions
+    assert len(rows) == 12 * len(regions)
