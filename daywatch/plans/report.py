@@ -312,7 +312,7 @@ def daily_quality_backfill(
     out: str,
     regions: Sequence[str] | None = None,
     resume: bool = True,
-    chunk_days: int = 7,
+    chunk_days: int = 14,
 ) -> DataFrame:
     """Run the daily report for every date from ``start`` to ``end``; return all their exceptions.
 
