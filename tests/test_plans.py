@@ -64,3 +64,15 @@ def test_date_filter_prunes_partitions_of_an_ingested_table(spark, scratch_dir):
     plan = _plan(checks.void_spike_by_store(loaded, TODAY))
     filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert "report_date" in filters, filters
+
+
+@pytest.mark.parametrize("name", SIMPLE)
+def test_every_shuffle_is_fed_by_a_partial_aggregate(spark, name):
+    # A hot key reaches the shuffle as one partial row per map task, never as raw rows.
+    product_hist = jobs.load_tables(spark, data_dir("sf0.001")).product_hist
+    plan = _plan(getattr(checks, name)(product_hist, TODAY))
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            below = "\n".join(lines[i + 1 : i + 3])
+            assert "HashAggregate" in below and "partial_" in below, (name, below)
