@@ -201,6 +201,11 @@ def hot_customer_store_load(spark: SparkSession, base: str) -> DataFrame:
     return profiling.hot_customer_store_load(load_tables(spark, base).product_hist)
 
 
+def null_region_by_store(spark: SparkSession, base: str) -> DataFrame:
+    """Rows without a region per day and store, with the region the store has elsewhere."""
+    return profiling.null_region_by_store(load_tables(spark, base).product_hist)
+
+
 def owner_customer_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """Customers under several owner spellings on a day."""
     return profiling.owner_customer_conflicts(load_tables(spark, base).product_hist)

@@ -136,3 +136,34 @@ def search_term_variants(search_hist: DataFrame) -> DataFrame:
         F.sum("_rows").cast("bigint").alias("n_rows"),
     )
     return per_canonical.where(F.col("n_variants") > 1)
+
+
+def null_region_by_store(product_hist: DataFrame) -> DataFrame:
+    """Rows without a region, per day and store, with the region(s) the store has on other rows.
+
+    Such rows drop out of every per-region comparison; when the store is
+    known under exactly one region, ``inferred_region`` names it, so a loader
+    fix can restore them. ``known_regions`` lists every region the store has
+    anywhere in the table (sorted; a handful at most).
+    """
+    stores = (
+        product_hist.where(F.col("region").isNotNull() & F.col("online_store").isNotNull())
+        .select("online_store", "region")
+        .distinct()
+        .groupBy("online_store")
+        .agg(F.array_sort(F.collect_list("region")).alias("known_regions"))
+    )
+    missing = (
+        product_hist.where(F.col("region").isNull() & F.col("online_store").isNotNull())
+        .groupBy("report_date", "online_store")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+    )
+    joined = missing.join(stores, "online_store", "left")
+    known = F.coalesce(F.col("known_regions"), F.array().cast("array<string>"))
+    return joined.select(
+        "report_date",
+        "online_store",
+        "n_rows",
+        known.alias("known_regions"),
+        F.when(F.size(known) == 1, known[0]).alias("inferred_region"),
+    )

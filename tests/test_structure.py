@@ -190,3 +190,23 @@ def test_exceptions_by_day_counts_single_date_runs(spark):
         assert spark_rows(got) == spark_rows(expected), d
     first = tables.product_hist.agg(F.min("report_date")).first()[0]
     assert by_day.where(F.col("report_date") <= F.lit(first)).count() == 0
+
+
+def test_null_region_rows_name_the_store_region_only_when_unique(spark):
+    from daywatch.plans import profiling
+
+    rows = [
+        listing(region="UK", online_store="One"),
+        listing(region=None, online_store="One"),
+        listing(region=None, online_store="One", trusted_rpc="P2"),
+        listing(region="UK", online_store="Two"),
+        listing(region="DE", online_store="Two", report_date=YDAY),
+        listing(region=None, online_store="Two"),
+        listing(region=None, online_store="Lost"),
+        listing(region=None, online_store=None),
+    ]
+    out = {r.online_store: r for r in profiling.null_region_by_store(listing_frame(spark, rows)).collect()}
+    assert set(out) == {"One", "Two", "Lost"}
+    assert (out["One"].n_rows, out["One"].known_regions, out["One"].inferred_region) == (2, ["UK"], "UK")
+    assert (out["Two"].known_regions, out["Two"].inferred_region) == (["DE", "UK"], None)
+    assert (out["Lost"].known_regions, out["Lost"].inferred_region) == ([], None)
