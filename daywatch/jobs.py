@@ -323,6 +323,13 @@ def run_checks(
     return report.run_checks(product_hist, t.search_hist, _as_of(product_hist, as_of), regions)
 
 
+def late_row_effect(spark: SparkSession, base: str, as_of: DateLike | None = None, lateness_days: int = 1) -> DataFrame:
+    """Exceptions of ``as_of`` that change once late-captured rows have arrived."""
+    t = load_tables(spark, base)
+    product_hist = t.product_hist
+    return report.late_row_effect(product_hist, t.search_hist, _as_of(product_hist, as_of), lateness_days)
+
+
 def exceptions_by_day(spark: SparkSession, base: str) -> DataFrame:
     """Exceptions per report date, region and check over the whole history."""
     t = load_tables(spark, base)

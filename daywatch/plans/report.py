@@ -350,3 +350,27 @@ def exceptions_by_day(product_hist: DataFrame, search_hist: DataFrame, span: Dat
     return exceptions.groupBy("report_date", "region", "check_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_exceptions")
     )
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def late_row_effect(
+    product_hist: DataFrame, search_hist: DataFrame, as_of: DateLike, lateness_days: int = 1
+) -> DataFrame:
+    """Exceptions that change once rows captured late for ``as_of`` have arrived.
+
+    The report as it could run ``lateness_days`` after the date ended (rows
+    captured before midnight UTC of ``as_of + 1 + lateness_days``) is compared
+    with the report over every row: ``change`` is 'removed' for exception
+    rows that no longer hold and 'added' for rows that appear only with the
+    late rows (a changed value shows as one of each). Both sides are small
+    exception sets compared whole-row, null-safe.
+    """
+    cutoff_day = (to_date(as_of) - _dt.date(1970, 1, 1)).days + 1 + lateness_days
+    in_time = F.unix_micros(F.col("captured_at")) < F.lit(cutoff_day * MICROS_PER_DAY)
+    at_report = run_checks(product_hist.where(in_time), search_hist.where(in_time), as_of, materialize=False)
+    final = run_checks(product_hist, search_hist, as_of, materialize=False)
+    removed = at_report.exceptAll(final).withColumn("change", F.lit("removed"))
+    added = final.exceptAll(at_report).withColumn("change", F.lit("added"))
+    return removed.unionByName(added).select("change", *EXCEPTION_COLUMNS)

@@ -210,3 +210,19 @@ def test_null_region_rows_name_the_store_region_only_when_unique(spark):
     assert (out["One"].n_rows, out["One"].known_regions, out["One"].inferred_region) == (2, ["UK"], "UK")
     assert (out["Two"].known_regions, out["Two"].inferred_region) == (["DE", "UK"], None)
     assert (out["Lost"].known_regions, out["Lost"].inferred_region) == ([], None)
+
+
+def test_late_rows_can_remove_an_exception(spark):
+    import datetime as _dt
+
+    late = _dt.datetime(2024, 3, 4, 9, 0)  # captured three days after yesterday's date
+    rows = listings(60, availability="void") + listings(30, availability="void", report_date=YDAY)
+    rows += listings(25, "L", availability="void", report_date=YDAY, captured_at=late)
+    df = listing_frame(spark, rows)
+    searches = search_frame(spark, [])
+    effect = report.late_row_effect(df, searches, TODAY).collect()
+    changes = {(r.change, r.check_id) for r in effect}
+    assert ("removed", "void_spike_by_store") in changes
+    assert all(c in ("removed", "added") for c, _ in changes)
+    on_time = listing_frame(spark, listings(60, availability="void") + listings(30, availability="void", report_date=YDAY))
+    assert report.late_row_effect(on_time, searches, TODAY).count() == 0
