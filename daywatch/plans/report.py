@@ -369,8 +369,8 @@ def late_row_effect(
     """
     cutoff_day = (to_date(as_of) - _dt.date(1970, 1, 1)).days + 1 + lateness_days
     in_time = F.unix_micros(F.col("captured_at")) < F.lit(cutoff_day * MICROS_PER_DAY)
-    at_report = run_checks(product_hist.where(in_time), search_hist.where(in_time), as_of, materialize=False)
-    final = run_checks(product_hist, search_hist, as_of, materialize=False)
+    at_report = run_checks(product_hist.where(in_time), search_hist.where(in_time), as_of)
+    final = run_checks(product_hist, search_hist, as_of)
     removed = at_report.exceptAll(final).withColumn("change", F.lit("removed"))
     added = final.exceptAll(at_report).withColumn("change", F.lit("added"))
     return removed.unionByName(added).select("change", *EXCEPTION_COLUMNS)
