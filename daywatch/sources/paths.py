@@ -2,9 +2,9 @@
 
 Output tables default to a ``daywatch`` folder in the session's warehouse
 (``spark.sql.warehouse.dir``), which on a cluster is shared storage. Lineage
-is cut by writing intermediate tables (``materialize``) or checkpoints into
-the folder the cluster names in ``spark.checkpoint.dir``; only when that is
-unset is a folder inside the warehouse used instead.
+is cut by writing intermediate tables (``materialize``). They go into
+the folder the cluster names in ``spark.checkpoint.dir`` and are removed when
+the application ends.
 """
 
 from __future__ import annotations
@@ -24,26 +24,39 @@ def default_output(spark: SparkSession, name: str) -> str:
     return posixpath.join(warehouse_dir(spark).rstrip("/"), "daywatch", name)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting one in the warehouse only when none is configured."""
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, for tables that all executors must see.
+
+    A local session may leave it unset and gets a folder in its warehouse; on
+    a cluster that would be one machine's disk, so there it is an error.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    sc.setCheckpointDir(configured or posixpath.join(warehouse_dir(spark).rstrip("/"), "daywatch", "_checkpoints"))
-    return sc.getCheckpointDir()
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        return folder.rstrip("/")
+    if not sc.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return posixpath.join(warehouse_dir(spark).rstrip("/"), "daywatch", "_checkpoints")
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path in the shared folder; what is written there is removed when the application ends."""
+    path = posixpath.join(shared_folder(spark), "daywatch-tables", f"{label}-{uuid.uuid4().hex}")
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(where)
+    files.deleteOnExit(where)
+    return path
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as a Parquet table in the checkpoint folder and read it back.
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     Cuts the lineage like ``checkpoint`` (the table survives lost executors
     and later stages read the small result instead of recomputing it), but
     stores columnar, compressed Parquet instead of serialized rows.
     """
-    spark = df.sparkSession
-    root = ensure_checkpoint_dir(spark)
-    path = posixpath.join(root.rstrip("/"), "daywatch-tables", f"{label}-{uuid.uuid4().hex}")
+    path = posixpath.join(scratch_path(df.sparkSession, label), "table")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
