@@ -1,13 +1,12 @@
-"""Connected components of a bipartite id-to-text link graph with DataFrames.
+"""Connected groups of linked ids with DataFrames.
 
-Used to group customer ids that share brand owner spellings. Labels are
-propagated by min-label iteration: each text takes the smallest label among
-its ids, each id the smallest label among its texts, until no label changes.
-Every round is two joins and two aggregations over the distinct edge list
-(partially aggregated before each shuffle); the changed-label count is the
-only value brought to the driver. Every round's labels are written as a
-table in the session's checkpoint folder, so a long chain of rounds neither
-grows the plan nor is lost with an executor.
+Every id takes the smallest label among its neighbours, and then the label of
+that label, which halves the way still to go: the rounds grow with the
+logarithm of the longest chain, not with its length. A round is a few joins
+and aggregations that combine before each shuffle; whether a label changed is
+the only value brought to the driver. Each round's labels are written as a
+table in the shared folder, so rounds neither grow the plan nor are lost with
+an executor.
 """
 
 from __future__ import annotations
@@ -18,27 +17,19 @@ from pyspark.sql import functions as F
 from daywatch.sources.paths import materialize
 
 
-def min_label_components(edges: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Component label (smallest id) of every id in ``edges(id_col, text_col)``.
-
-    Returns ``id_col, component_id``. Terminates when a round changes no
-    label; the number of rounds is bounded by the graph's diameter.
-    """
-    links = materialize(edges.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).distinct(), "links")
-    labels = materialize(links.select("_id").distinct().withColumn("_label", F.col("_id")), "labels")
-    while True:
-        text_labels = links.join(labels, "_id").groupBy("_text").agg(F.min("_label").alias("_tlabel"))
-        proposed = links.join(text_labels, "_text").groupBy("_id").agg(F.min("_tlabel").alias("_new"))
-        updated = materialize(
-            labels.join(proposed, "_id", "left").select(
-                "_id",
-                F.least(F.col("_label"), F.coalesce(F.col("_new"), F.col("_label"))).alias("_label"),
-                (F.col("_new") < F.col("_label")).alias("_changed"),
-            ),
-            "labels",
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("_id", "_label")
-        if changed == 0:
-            break
-    return labels.select(F.col("_id").alias(id_col), F.col("_label").alias("component_id"))
+def linked_groups(links: DataFrame, left: str, right: str) -> DataFrame:
+    """``left, group`` for every id in ``links(left, right)``; the group is the smallest id reachable over links."""
+    a, b = F.col(left).alias("id"), F.col(right).alias("id")
+    both = links.select(a, F.col(right).alias("near")).unionByName(links.select(b, F.col(left).alias("near")))
+    both = materialize(both.where("id is not null and near is not null").distinct(), "links")
+    labels = materialize(both.groupBy("id").agg(F.least("id", F.min("near")).alias("label")), "labels")
+    changed = True
+    while changed:
+        reached = both.join(labels.select(F.col("id").alias("near"), "label"), "near").groupBy("id").agg(F.min("label").alias("new"))
+        nearer = labels.join(reached, "id").select("id", "label", F.least("label", "new").alias("new"))
+        ahead = labels.select(F.col("id").alias("new"), F.col("label").alias("jump"))
+        moved = nearer.join(ahead, "new").select("id", F.col("jump").alias("new"), (F.col("jump") < F.col("label")).alias("changed"))
+        moved = materialize(moved, "labels")
+        changed = not moved.where("changed").isEmpty()
+        labels = moved.select("id", F.col("new").alias("label"))
+    return labels.select(F.col("id").alias(left), F.col("label").alias("group"))

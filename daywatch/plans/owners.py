@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daywatch.operators.compare import drop_null_keys
-from daywatch.operators.components import min_label_components
+from daywatch.operators.components import linked_groups
+from daywatch.sources.paths import materialize
 
 LINK = ["customers_id", "brand_owner"]
 
@@ -24,8 +25,10 @@ def owner_customer_components(product_hist: DataFrame, search_hist: DataFrame) -
     ``component_id`` is the smallest id of the component; ``n_customers`` and
     ``n_owners`` count its distinct ids and exact owner texts.
     """
-    links = owner_links(product_hist, search_hist)
-    labels = min_label_components(links, "customers_id", "brand_owner")
+    links = materialize(owner_links(product_hist, search_hist), "owner-links")
+    first = links.groupBy("brand_owner").agg(F.min("customers_id").alias("first_id"))
+    groups = linked_groups(links.join(first, "brand_owner"), "customers_id", "first_id")
+    labels = groups.withColumnRenamed("group", "component_id")
     owners = (
         links.join(labels, "customers_id")
         .groupBy("component_id")
