@@ -12,7 +12,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daywatch.llm import bpe, chat, decontamination, quality_classifier, quality_rules, secrets, sharding, url_filter
+from daywatch.llm import bpe, chat, decontamination, ngram_join, quality_classifier, quality_rules, secrets, sharding, url_filter
 from daywatch.sources.paths import scratch_path
 from daywatch.sources.tables import table_path
 
@@ -140,3 +140,9 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
         sha256(listed(F.filter("spans", lambda s: s["kind"] != "guess"))).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near copies that each document belongs to, named by its smallest doc_id."""
+    groups = ngram_join.group_near_copies(read(spark, base, "documents").select("doc_id", "text"))
+    return groups.withColumnRenamed("n_grams", "n_shingles")
