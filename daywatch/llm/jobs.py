@@ -12,7 +12,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daywatch.llm import bpe, chat, decontamination, ngram_join, quality_classifier, quality_rules, secrets, sharding, url_filter
+from daywatch.llm import bpe, chat, decontamination, lm_score, ngram_join, quality_classifier, quality_rules, secrets, sharding, url_filter
 from daywatch.sources.paths import scratch_path
 from daywatch.sources.tables import table_path
 
@@ -146,3 +146,9 @@ def near_copies(spark: SparkSession, base: str) -> DataFrame:
     """The group of near copies that each document belongs to, named by its smallest doc_id."""
     groups = ngram_join.group_near_copies(read(spark, base, "documents").select("doc_id", "text"))
     return groups.withColumnRenamed("n_grams", "n_shingles")
+
+
+def document_likelihood(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each text is under a byte model and under word frequencies; one document in seven is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return lm_score.score_documents(read(spark, base, "documents"), ~held_out)

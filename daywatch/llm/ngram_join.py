@@ -135,6 +135,13 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
     return linked_groups(links.unionByName(more), "key", "other")
 
 
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """``doc_id, n, key, group`` for each row of ``docs``; equal sets have one key and near copies one group."""
+    members, sets = _candidates(docs, percent)
+    joined = members.join(link_sets(sets, percent), "key", "left")
+    return materialize(joined.select("doc_id", "n", "key", F.coalesce("group", "key").alias("group")), "grouped")
+
+
 def group_near_copies(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     """``doc_id, n_grams, component_id`` for each row of ``docs(doc_id, text)``.
 
@@ -144,11 +151,22 @@ def group_near_copies(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     words are linked with nothing, themselves repeated included. Sets are told
     apart by 64-bit hashes.
     """
-    members, sets = _candidates(docs, percent)
-    groups = link_sets(sets, percent)
-    joined = members.join(groups, "key", "left").withColumn("group", F.coalesce("group", "key"))
-    joined = materialize(joined.select("doc_id", "n", "group"), "grouped")
-    smallest = joined.where("n > 0").groupBy("group").agg(F.min("doc_id").alias("first"))
-    out = joined.join(smallest, "group", "left")
+    grouped = _grouped(docs, percent)
+    smallest = grouped.where("n > 0").groupBy("group").agg(F.min("doc_id").alias("first"))
     component = F.when(F.col("n") > 0, F.col("first")).otherwise(F.col("doc_id"))
-    return out.select("doc_id", F.col("n").cast("long").alias("n_grams"), component.alias("component_id"))
+    return grouped.join(smallest, "group", "left").select(
+        "doc_id", F.col("n").cast("long").alias("n_grams"), component.alias("component_id")
+    )
+
+
+def keep_one_of_each(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
+    """``docs`` with one row of each group of near copies, that of the smallest doc_id; rows without words all stay."""
+    with_words = F.coalesce(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False))
+    place = F.min(F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), "key"))
+    chosen = _grouped(docs.select("doc_id", "text"), percent).where("n > 0").groupBy("group").agg(place.alias("row"))
+    chosen = chosen.select(F.xxhash64("row.doc_id", "row.key").alias("_row"))
+    key = F.xxhash64(gram_sets(F.col("text")))
+    rows = docs.where(with_words).withColumn("_key", key)
+    rows = rows.withColumn("_row", F.xxhash64(F.coalesce("doc_id", F.lit((1 << 63) - 1)), "_key"))
+    kept = rows.join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row", "_key")
+    return kept.unionByName(docs.where(~with_words))

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 4 << 20
+SLICE_ROWS = 1 << 16
 # Bytes hashed at a time, small enough for the processor's cache.
 HASH_BYTES = 1 << 18
 
@@ -69,7 +70,7 @@ class Words:
 
 
 def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
-    """Consecutive rows of ``column``, about ``max_bytes`` at a time and one text at least; null reads as empty."""
+    """Consecutive rows of ``column``, about ``max_bytes`` at a time, one text at least; null reads as empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")
     if not len(column):
         return
@@ -79,6 +80,7 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Text
     row = 0
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + max_bytes, side="right")) - 1)
+        end = min(end, row + SLICE_ROWS, len(column))
         yield Texts(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
         row = end
 
