@@ -89,8 +89,9 @@ def _candidates(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     open_keys = shared.where(F.col("known") >= F.greatest(common, F.lit(1))).select("key")
     first = members.groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(open_keys, "key")
 
-    texts = docs.select("doc_id", "text").join(first, "doc_id").select("key", gram_sets(F.col("text")).alias("grams"))
-    sets = texts.where(F.xxhash64("grams") == F.col("key")).dropDuplicates(["key"])
+    # Written first, so that only these texts are turned into sets, after the join.
+    texts = materialize(docs.select("doc_id", "text").join(first, "doc_id").select("key", "text"), "open-texts")
+    sets = texts.select("key", gram_sets(F.col("text")).alias("grams")).where(F.xxhash64("grams") == F.col("key")).dropDuplicates(["key"])
     return members.select("doc_id", "n", "key"), materialize(sets.select("key", F.size("grams").alias("n"), "grams"), "open-sets")
 
 
