@@ -59,11 +59,11 @@ def _least_shared(n: Column, percent: int) -> Column:
     return F.ceil(n * percent / 100)
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether sizes ``n`` and n-grams ``known`` to other documents allow a link."""
+def _may_link(a: str, b: str, percent: int, left: str = "known") -> Column:
+    """Whether sizes ``n`` and the n-grams ``left`` to have in common allow a link."""
     total = F.col(f"{a}.n") + F.col(f"{b}.n")
-    least, known = F.least(f"{a}.n", f"{b}.n"), F.least(f"{a}.known", f"{b}.known")
-    return (100 * least >= percent * (total - least)) & ((100 + percent) * known >= percent * total)
+    least, most = F.least(f"{a}.n", f"{b}.n"), F.least(f"{a}.{left}", f"{b}.{left}")
+    return (100 * least >= percent * (total - least)) & ((100 + percent) * most >= percent * total)
 
 
 def _holders(rows: DataFrame) -> Column:
@@ -96,13 +96,17 @@ def _candidates(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _rare_columns(sets: DataFrame, percent: int) -> DataFrame:
-    """``gram, key, n, known``: each set's rarest n-grams, as many as two linked sets need to have one in common."""
+    """``gram, key, n, known, after``: each set's rarest n-grams, as many as two linked sets need to have one in common.
+
+    ``after`` counts the n-grams of the set from this one on: all that it can
+    share with a set with which it has no rarer one in common.
+    """
     rows = sets.select("key", "n", F.explode("grams").alias("gram")).withColumn("holders", _holders(sets)).where("holders > 1")
     each = Window.partitionBy("key")
     rows = rows.withColumn("known", F.count("*").over(each)).where(F.col("known") >= _least_shared(F.col("n"), percent))
     place = F.col("n") - F.col("known") + F.row_number().over(each.orderBy("holders", "gram"))
     rows = rows.withColumn("place", place).where(F.col("place") <= F.col("n") - _least_shared(F.col("n"), percent) + 1)
-    return rows.select("gram", "key", "n", "known")
+    return rows.select("gram", "key", "n", "known", (F.col("n") - F.col("place") + 1).alias("after"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -130,7 +134,7 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
     several = grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     left = materialize(grouped.join(several.select("gram"), "gram"), "open-columns")
     a, b = left.alias("a"), left.alias("b")
-    between = (F.col("a.gram") == F.col("b.gram")) & (F.col("a.group") < F.col("b.group")) & _may_link("a", "b", percent)
+    between = (F.col("a.gram") == F.col("b.gram")) & (F.col("a.group") < F.col("b.group")) & _may_link("a", "b", percent, "after")
     pairs = a.join(b, between).select(F.col("a.key").alias("key"), F.col("b.key").alias("other")).distinct()
     more = materialize(_verified(pairs, sets, percent), "links")
     return linked_groups(links.unionByName(more), "key", "other")
