@@ -94,15 +94,17 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
     path = posixpath.join(scratch_path(spark, "shards"), "documents")
     sharding.write_shards(docs, path, tree)
     text = F.coalesce("text", F.lit(""))
-    return sharding.read_shards(spark, path, docs.schema).select(
+    rows = sharding.read_shards(spark, path, docs.schema).select(
         "doc_id",
         (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
         "shard",
-        "slot",
+        "file",
+        "place",
         sharding.shard_of(F.col("doc_id"), sharding.add_shard(tree)).alias("grown_shard"),
     )
+    return sharding.add_slots(rows)
 
 
 def page_verdicts(spark: SparkSession, base: str) -> DataFrame:

@@ -94,19 +94,20 @@ def write_shards(docs: DataFrame, path: str, tree: Sequence[Leaf], key: str = "d
 
 
 def read_shards(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows written by ``write_shards`` with ``shard`` and ``slot``, the row's gapless number in its shard.
+    """Rows written by ``write_shards`` with their ``shard``, ``file`` and ``place`` in the file; none for an empty table."""
+    fields = [f for f in schema.fields if f.name.lower() not in ("shard", "file", "place")]
+    rows = spark.read.schema(T.StructType([*fields, T.StructField("shard", T.IntegerType())])).parquet(path)
+    return rows.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+
+
+def add_slots(rows: DataFrame) -> DataFrame:
+    """Replace ``file`` and ``place`` of all rows of ``read_shards`` by ``slot``, each row's gapless number in its shard.
 
     A slot is the row's place in its file plus the rows of the shard's earlier
-    files, so numbering moves no rows. An empty table gives no rows.
+    files. The rows meet one number per file in a join, so take only the
+    needed columns first.
     """
-    fields = [f for f in schema.fields if f.name.lower() != "shard"]
-    rows = spark.read.schema(T.StructType([*fields, T.StructField("shard", T.IntegerType())])).parquet(path)
-    placed = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    earlier = Window.partitionBy("shard").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = (
-        rows.select("shard", F.col("_metadata.file_path").alias("_file"))
-        .groupBy("shard", "_file")
-        .agg(F.count("*").alias("_rows"))
-        .select("_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_first"))
-    )
-    return placed.join(files, "_file").withColumn("slot", F.col("_first") + F.col("_row")).drop("_file", "_row", "_first")
+    earlier = Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("shard", "file").agg((F.max("place") + 1).alias("rows"))
+    files = files.select("file", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"))
+    return rows.join(files, "file").withColumn("slot", F.col("before") + F.col("place")).drop("file", "place", "before")
