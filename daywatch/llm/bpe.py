@@ -19,14 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daywatch.llm.words import Texts, as_list_array, gather, hash_spans, pick_lists, text_slices
+from daywatch.llm.words import Texts, as_list_array, hash_spans, pick_lists, text_slices
 
 # How byte-level tokenizers split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_IDS = pa.list_(pa.int32())
-
-
 def read_tokenizer(path: str) -> str:
     """The tokenizer definition in a JSON file, to be sent to the tasks."""
     with open(path, encoding="utf-8") as f:
@@ -150,7 +147,7 @@ def encode(text: Column, tokenizer: str) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = FragmentEncoder(tokenizer)
         for batch in batches:
-            yield gather([encoder.encode(texts) for texts in text_slices(batch)], _IDS)
+            yield from map(encoder.encode, text_slices(batch))
 
     return ids(text)
 
@@ -169,6 +166,9 @@ def decode(ids: Column, tokenizer: str) -> Column:
             for row in batch:
                 mine = np.asarray(row.values) if row.is_valid else np.empty(0, dtype=np.int32)
                 out.append(pick_lists(data, starts[mine], sizes[mine]).tobytes().decode("utf-8", "replace"))
+                if len(out) == 1000:
+                    yield pa.array(out, type=pa.string())
+                    out = []
             yield pa.array(out, type=pa.string())
 
     return texts(ids)

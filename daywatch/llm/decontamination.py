@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daywatch.llm.spans import replace_spans
-from daywatch.llm.words import ALPHANUMERIC, Texts, find_words, gather, gram_hashes, text_slices
+from daywatch.llm.words import ALPHANUMERIC, Texts, find_words, gram_hashes, text_slices
 from daywatch.sources.paths import materialize
 
 WINDOW_WORDS = 10
@@ -147,12 +147,11 @@ def _scanner(index):
     @F.arrow_udf(FOUND_TYPE)
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, earlier in batches:
-            rows, parts = 0, []
+            rows = 0
             for part in text_slices(texts):
                 before = earlier.slice(rows, len(part)).to_pylist()
-                parts.append(pa.array(_scan(part, index.value, before), type=_FOUND))
                 rows += len(part)
-            yield gather(parts, _FOUND)
+                yield pa.array(_scan(part, index.value, before), type=_FOUND)
 
     return scan
 

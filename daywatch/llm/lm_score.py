@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daywatch.llm.words import SPACED, Texts, as_list_array, find_words, gather, text_slices
+from daywatch.llm.words import SPACED, Texts, as_list_array, find_words, text_slices
 from daywatch.sources.paths import materialize
 
 ORDER = 5
@@ -178,7 +178,8 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     @F.arrow_udf(_SCORES_TYPE)
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield gather([_score(texts, ends, *model.value) for texts in text_slices(batch)], _SCORES)
+            for texts in text_slices(batch):
+                yield _score(texts, ends, *model.value)
 
     scored = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "training", score("text").alias("s"))
     scored = materialize(scored.select("row", "doc_id", "training", "s.*"), "byte-scores")

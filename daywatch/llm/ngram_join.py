@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daywatch.llm.words import SPACED, as_list_array, distinct, find_words, gather, gram_hashes, text_slices
+from daywatch.llm.words import SPACED, as_list_array, distinct, find_words, gram_hashes, text_slices
 from daywatch.operators.components import linked_groups
 from daywatch.sources.paths import materialize
 
@@ -40,7 +40,6 @@ def gram_sets(text: Column, n: int = GRAM_WORDS, ignore_case: bool = True) -> Co
     @F.arrow_udf("array<bigint>")
     def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = []
             for texts in text_slices(batch):
                 words = find_words(texts, SPACED, ignore_case)
                 hashes = gram_hashes(words.hashes, n).astype(np.int64)
@@ -48,8 +47,7 @@ def gram_sets(text: Column, n: int = GRAM_WORDS, ignore_case: bool = True) -> Co
                 for a, b in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist()):
                     short = gram_hashes(words.hashes[a:b], b - a).astype(np.int64) if 0 < b - a < n else hashes[:0]
                     found.append(distinct(hashes[a : b - n + 1]) if b - a >= n else short)
-                parts.append(as_list_array(np.concatenate(found), np.array([len(f) for f in found]), pa.int64()))
-            yield gather(parts, pa.list_(pa.int64()))
+                yield as_list_array(np.concatenate(found), np.array([len(f) for f in found]), pa.int64())
 
     return sets(text)
 

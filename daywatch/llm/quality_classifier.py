@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from daywatch.llm.words import ALPHANUMERIC, SPACED, Texts, byte_table, distinct, find_words, gather, pick_lists, text_slices
+from daywatch.llm.words import ALPHANUMERIC, SPACED, Texts, byte_table, distinct, find_words, pick_lists, text_slices
 from daywatch.sources.paths import materialize
 
 BUCKET_BITS = 18
@@ -136,7 +136,8 @@ def text_log_odds(text: Column, classifier: TextClassifier) -> Column:
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield gather([pa.array(classifier.log_odds(find_features(t))) for t in text_slices(batch)], pa.float64())
+            for texts in text_slices(batch):
+                yield pa.array(classifier.log_odds(find_features(texts)))
 
     return score(text)
 

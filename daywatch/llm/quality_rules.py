@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daywatch.llm.words import SPACED, Texts, Words, byte_table, find_words, gather, gram_hashes, mix, text_slices
+from daywatch.llm.words import SPACED, Texts, Words, byte_table, find_words, gram_hashes, mix, text_slices
 
 BUCKET_BITS = 14
 # Mean log-likelihood ratio per n-gram below which a document is rejected.
@@ -150,7 +150,8 @@ def judge_quality(
     @F.arrow_udf(MEASURES_TYPE)
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield gather([_measure(texts, ratios.value) for texts in text_slices(batch)], _MEASURES)
+            for texts in text_slices(batch):
+                yield _measure(texts, ratios.value)
 
     out = docs.withColumn("_m", measure(F.col(text)))
     out = out.withColumns({f.name: F.col(f"_m.{f.name}") for f in _MEASURES})

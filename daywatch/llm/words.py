@@ -165,7 +165,3 @@ def as_list_array(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) ->
     np.cumsum(lengths, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=kind))
 
-
-def gather(chunks: list[pa.Array], kind: pa.DataType) -> pa.Array:
-    """The chunks of one batch as a single array."""
-    return pa.concat_arrays(chunks) if chunks else pa.array([], type=kind)
