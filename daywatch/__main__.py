@@ -15,6 +15,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import DataFrame
+
 from daywatch import jobs
 from daywatch.session import build_session
 from daywatch.sources import ingest
@@ -26,6 +28,11 @@ def _regions(text: str | None) -> list[str] | str | None:
     return [r for r in text.split(",") if r] if text else None
 
 
+def show_all(df: DataFrame) -> None:
+    """Print every row of a summary: one per region and check, or one per date."""
+    df.show(max(1, df.count()), truncate=False)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="daywatch", description=__doc__, formatter_class=argparse.RawTextHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)
@@ -58,10 +65,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     if args.command == "report":
         status = jobs.daily_quality_report(spark, args.base, args.as_of, _regions(args.regions), args.out)
-        status.orderBy("region", "section_order").show(1000, truncate=False)
+        show_all(status.orderBy("region", "section_order"))
     elif args.command == "backfill":
         exceptions = jobs.daily_quality_backfill(spark, args.base, args.start, args.end, _regions(args.regions), args.out)
-        exceptions.groupBy("report_date").count().orderBy("report_date").show(1000)
+        show_all(exceptions.groupBy("report_date").count().orderBy("report_date"))
     elif args.command == "query":
         job = getattr(jobs, args.name, None)
         if job is None or not callable(job):
@@ -70,7 +77,7 @@ def main(argv: list[str] | None = None) -> int:
         job(spark, args.base, **kwargs).show(args.show, truncate=False)
     elif args.command == "ingest":
         loaded = ingest.ingest(spark, args.files, args.table, args.target)
-        loaded.groupBy("report_date").count().orderBy("report_date").show(1000)
+        show_all(loaded.groupBy("report_date").count().orderBy("report_date"))
     return 0
 
 

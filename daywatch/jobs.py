@@ -41,7 +41,7 @@ def _as_of(df: DataFrame, as_of: DateLike | None) -> DateLike:
 
 
 def _output(spark: SparkSession, name: str, *inputs: str) -> str:
-    """Default output folder of a sink job, distinct per input location."""
+    """Default output folder of a sink job; with a random part each run writes a table of its own, free of older rows."""
     tag = hashlib.sha1("|".join(inputs).encode("utf-8")).hexdigest()[:10]
     return default_output(spark, f"{name}/{tag}")
 
@@ -85,6 +85,14 @@ rating_shift = _listing_check("rating_shift")
 price_change_drop = _listing_check("price_change_drop")
 compare_days_by_store = _listing_check("compare_days_by_store")
 week_over_week_listing_change = _listing_check("week_over_week_listing_change")
+
+
+def geo_availability_change(spark: SparkSession, base: str, as_of: DateLike | None = None) -> DataFrame:
+    """Delivery areas where the count of listings in some availability state swung by more than 20%."""
+    geo_hist = load_tables(spark, base).geo_hist
+    return checks.geo_availability_change(geo_hist, _as_of(geo_hist, as_of))
+
+
 search_term_coverage_shift = _search_check("search_term_coverage_shift")
 search_score_drop = _search_check("search_score_drop")
 
@@ -362,7 +370,7 @@ def daily_quality_report(
         # One row per region code: a short list, brought to the driver to scope the report.
         found = catalog.discover_regions(t.products, t.online_stores, t.customers).collect()
         regions = sorted(r.region for r in found)
-    out = out or _output(spark, "daily_quality_report", base)
+    out = out or _output(spark, "daily_quality_report", base, uuid.uuid4().hex)
     return report.daily_quality_report(product_hist, t.search_hist, _as_of(product_hist, as_of), out, regions)
 
 
@@ -396,7 +404,7 @@ def daily_quality_backfill(
 def daily_listing_rollup(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Build the daily listing rollup, write it partitioned by report date, and read it back."""
     product_hist = load_tables(spark, base).product_hist
-    out = out or _output(spark, "daily_listing_rollup", base)
+    out = out or _output(spark, "daily_listing_rollup", base, uuid.uuid4().hex)
     (
         rollup_ops.daily_listing_rollup(product_hist)
         .write.mode("overwrite")
@@ -434,7 +442,7 @@ def export_history(
         bounds = search_hist.agg(F.min("report_date"), F.max("report_date")).first()
         start = start or bounds[0]
         end = end or bounds[1]
-    out = out or _output(spark, "export_history", base, str(start), str(end))
+    out = out or _output(spark, "export_history", base, str(start), str(end), uuid.uuid4().hex)
     return export.export_history(search_hist, t.customers, start, end, out)
 
 

@@ -1,43 +1,47 @@
 """Approximate aggregates for dashboards over large histories.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
-use the Greenwald-Khanna summary behind ``percentile_approx``. Both are
+Distinct counts use HyperLogLog sketches, which are exact for small groups, and
+quantiles use the Greenwald-Khanna summary behind ``percentile_approx``. Both are
 mergeable sketches, so partial aggregation happens before the shuffle and a
 group never has to be gathered in one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daywatch.functions.measures import nan_to_null
 from daywatch.operators.compare import drop_null_keys
 
-# Relative standard deviation of the distinct-count sketches. 1% keeps three
-# standard deviations within 3%; 1.9% keeps 2.6 standard deviations (99%)
-# within 5% with half the sketch size per group.
-LISTINGS_RSD = 0.01
-COVERAGE_RSD = 0.019
+# Sketch sizes as powers of two. The relative standard deviation is about 0.83 over the root of the size: 0.65% for
+# region totals and 1.3% for search terms. Groups up to some hundreds of products are counted exactly.
+LISTINGS_SIZE = 14
+COVERAGE_SIZE = 12
 # Rank accuracy of percentile_approx: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_listings_approx(product_hist: DataFrame, rsd: float = LISTINGS_RSD) -> DataFrame:
+def _distinct_codes(size: int) -> Column:
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("trusted_rpc", size))
+    return F.coalesce(estimate, F.lit(0)).cast("bigint")
+
+
+def distinct_listings_approx(product_hist: DataFrame, size: int = LISTINGS_SIZE) -> DataFrame:
     """Estimated distinct non-null product codes per region and day, with exact row counts."""
     return product_hist.groupBy("report_date", "region").agg(
-        F.approx_count_distinct("trusted_rpc", rsd).cast("bigint").alias("approx_rpc"),
+        _distinct_codes(size).alias("approx_rpc"),
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
     )
 
 
-def search_coverage_approx(search_hist: DataFrame, rsd: float = COVERAGE_RSD) -> DataFrame:
+def search_coverage_approx(search_hist: DataFrame, size: int = COVERAGE_SIZE) -> DataFrame:
     """Estimated distinct products found per day, market, store and search term."""
     keys = ["report_date", "market", "online_store", "search_term"]
     return (
         drop_null_keys(search_hist, keys)
         .groupBy(*keys)
-        .agg(F.approx_count_distinct("trusted_rpc", rsd).cast("bigint").alias("approx_products"))
+        .agg(_distinct_codes(size).alias("approx_products"))
     )
 
 

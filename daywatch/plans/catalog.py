@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from daywatch.functions.dates import WEEKDAY_NAMES, DateLike, lit_date, weekday_name
 from daywatch.functions.measures import summed
 from daywatch.operators.compare import compare_days, drop_null_keys
-from daywatch.operators.joins import join_dimension
 from daywatch.operators.rollup import listing_components
 from daywatch.plans.checks import STORE_CUSTOMER, product_count_change
 
@@ -73,7 +72,7 @@ def catalog_counts(products: DataFrame, online_stores: DataFrame, customers: Dat
     )
     stores = online_stores.select(F.col("id").alias("online_store_id"), F.col("name").alias("online_store"))
     owners = customers.select(F.col("id").alias("customer_id"), F.col("name").alias("brand_owner"))
-    joined = join_dimension(join_dimension(per_pair, stores, "online_store_id"), owners, "customer_id")
+    joined = per_pair.join(stores, "online_store_id").join(owners, "customer_id")
     return joined.select(
         F.right(F.col("brand_owner"), F.lit(2)).alias("region"),
         F.col("customer_id").alias("customers_id"),
@@ -141,7 +140,7 @@ def catalog_orphan_rows(products: DataFrame, online_stores: DataFrame, customers
     per_pair = products.groupBy("customer_id", "online_store_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
     stores = online_stores.select(F.col("id").alias("online_store_id"), F.lit(True).alias("_store"))
     owners = customers.select(F.col("id").alias("customer_id"), F.lit(True).alias("_customer"))
-    joined = join_dimension(join_dimension(per_pair, stores, "online_store_id", "left"), owners, "customer_id", "left")
+    joined = per_pair.join(stores, "online_store_id", "left").join(owners, "customer_id", "left")
     missing = (
         F.when(F.col("_store").isNull() & F.col("_customer").isNull(), F.lit("both"))
         .when(F.col("_store").isNull(), F.lit("store"))
@@ -160,7 +159,7 @@ def _catalogue_products(products: DataFrame, online_stores: DataFrame, active_on
         rows = rows.where(F.col("active") == 1)
     rows = rows.select("customer_id", "online_store_id", "rpc").distinct()
     stores = online_stores.select(F.col("id").alias("online_store_id"), F.col("name").alias("online_store"))
-    return join_dimension(rows, stores, "online_store_id").select(
+    return rows.join(stores, "online_store_id").select(
         F.col("customer_id").alias("customers_id"), "online_store", F.col("rpc").alias("trusted_rpc")
     )
 

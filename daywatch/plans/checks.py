@@ -184,6 +184,18 @@ def availability_shift_by_customer(
     return _dated(out.where(rules.band_rule("tday", "yday")), *keys, "tday", "yday")
 
 
+def geo_availability_change(geo_hist: DataFrame, as_of: AsOf) -> DataFrame:
+    """Delivery areas where the count of listings in some availability state swung by more than 20%.
+
+    Counts all stores of an area together; an area can fire while its region's
+    total stays flat. The same area name in two regions is two areas.
+    """
+    keys = ["region", "area", "availability"]
+    counts = geo_hist.groupBy("report_date", *keys).agg(F.count("trusted_rpc").alias("n_rpc"))
+    out = compare_days(counts, keys, summed("n_rpc"), as_of, value_type="bigint", diffs=False)
+    return _dated(out.where(rules.band_rule("tday", "yday")), *keys, "tday", "yday")
+
+
 # --- reviews, ratings, prices -------------------------------------------------------------
 
 

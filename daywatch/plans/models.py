@@ -76,7 +76,7 @@ def _store_movements(product_hist: DataFrame, span: DateSpan) -> DataFrame:
 def listing_anomaly_model(
     product_hist: DataFrame,
     as_of: DateLike,
-    training_days: int = 28,
+    training_days: int | None = None,
     threshold: float = 3.5,
     min_training_days: int = 7,
 ) -> DataFrame:
@@ -85,12 +85,17 @@ def listing_anomaly_model(
     Output per (region, online_store, measure): today's and yesterday's value,
     the change, the learned median change and scale (MAD x 1.4826, or mean
     absolute deviation x 1.2533 when the MAD is 0), the number of training
-    days, the robust z-score and ``is_anomaly`` (|score| > ``threshold`` with
-    at least ``min_training_days`` of history). A store whose changes never
+    days, the robust z-score and ``is_anomaly`` (|score| > ``threshold``; null
+    with fewer than ``min_training_days`` of history). It learns from every
+    date before ``as_of``, or from the last ``training_days``. A store whose changes never
     varied has scale 0: any other change then scores as infinite, the same
     change as 0.
     """
-    start = previous_day(as_of, training_days)
+    if training_days is None:
+        start = product_hist.where(F.col("report_date") < lit_date(as_of)).agg(F.min("report_date")).first()[0]
+    else:
+        start = previous_day(as_of, training_days)
+    start = start or previous_day(as_of)
     movements = _store_movements(product_hist, DateSpan.of(start, as_of))
     training = movements.where(F.col("report_date") < lit_date(as_of))
     median = training.groupBy(*STORE, "measure").agg(
@@ -126,9 +131,7 @@ def listing_anomaly_model(
         F.col("scale").cast("double").alias("scale"),
         F.coalesce(F.col("training_days"), F.lit(0)).cast("bigint").alias("training_days"),
         score.alias("score"),
-        (
-            (F.coalesce(F.col("training_days"), F.lit(0)) >= min_training_days) & (F.abs(score) > threshold)
-        ).alias("is_anomaly"),
+        F.when(F.col("training_days") >= min_training_days, F.abs(score) > threshold).alias("is_anomaly"),
     )
 
 

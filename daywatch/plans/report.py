@@ -31,6 +31,7 @@ recording finished dates so a restarted backfill skips them.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import posixpath
 from collections.abc import Sequence
 
@@ -82,6 +83,7 @@ EXCEPTION_SCHEMA = T.StructType(
 EXCEPTION_COLUMNS = [f.name for f in EXCEPTION_SCHEMA.fields]
 STATUS_COLUMNS = ["report_date", "region", "check_id", "section_order", "n_exceptions", "status"]
 SCOPE = ["report_date", "region"]
+REGION_TEXT = "region_text"
 
 
 def _report_date(df: DataFrame, as_of: AsOf) -> Column:
@@ -219,8 +221,10 @@ def _with_markers(exceptions: DataFrame, scope: DataFrame) -> DataFrame:
 def _write_partitioned(df: DataFrame, path: str) -> None:
     # Range partitioning keeps each (date, region) in few files yet splits a busy region over tasks.
     finer = [c for c in ("check_id", "online_store") if c in df.columns]
+    # Folder names lose the type of a region like '01' and an empty name; an ordinary column keeps the text.
     (
-        df.repartitionByRange(*SCOPE, *finer)
+        df.withColumn(REGION_TEXT, F.col("region"))
+        .repartitionByRange(*SCOPE, *finer)
         .sortWithinPartitions("check_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -229,15 +233,38 @@ def _write_partitioned(df: DataFrame, path: str) -> None:
     )
 
 
+def _read_written(spark: SparkSession, out: str, table: str) -> DataFrame:
+    rows = spark.read.parquet(posixpath.join(out, table))
+    return rows.drop("region").withColumnRenamed(REGION_TEXT, "region")
+
+
+def _gone_regions(status: DataFrame, out: str) -> DataFrame:
+    """Earlier written (date, region) pairs of the dates in ``status`` whose region it no longer has."""
+    spark, path = status.sparkSession, posixpath.join(out, "status")
+    fields = [f for f in status.schema.fields if f.name not in SCOPE]
+    kept = [T.StructField(REGION_TEXT, T.StringType()), T.StructField("in_report", T.BooleanType())]
+    schema = T.StructType([*fields, *kept, *[status.schema[c] for c in SCOPE]])
+    # Appending no rows creates the table on first use.
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*SCOPE).parquet(path)
+    written = spark.read.schema(schema).parquet(path).select("report_date", F.col(REGION_TEXT).alias("region")).distinct()
+    written = written.join(status.select("report_date").distinct(), "report_date", "left_semi")
+    return materialize_table(written.join(status.select(*SCOPE).distinct(), SCOPE, "left_anti"), "gone-regions")
+
+
 def write_report(exceptions: DataFrame, status: DataFrame, out: str, all_regions: bool) -> None:
     """Write exceptions (with quiet markers) and status for the (date, region) scope of ``status``.
 
     With ``all_regions`` the exceptions of rows without a region (kept by
-    ``unknown_availability``) are written too, under the null region.
+    ``unknown_availability``) are written too, under the null region, and
+    regions written earlier that the dates no longer have are emptied.
     """
     scope = status.select(*SCOPE).distinct()
+    status = status.withColumn("in_report", F.lit(True))
     if all_regions:
-        scope = scope.unionByName(scope.select("report_date", F.lit(None).cast("string").alias("region"))).distinct()
+        gone = _gone_regions(status.drop("in_report"), out)
+        status = status.unionByName(gone.withColumn("in_report", F.lit(False)), allowMissingColumns=True)
+        no_region = scope.select("report_date", F.lit(None).cast("string").alias("region"))
+        scope = scope.unionByName(no_region).unionByName(gone).distinct()
     else:
         exceptions = exceptions.join(scope, SCOPE, "left_semi")
     _write_partitioned(_with_markers(exceptions, scope), posixpath.join(out, "exceptions"))
@@ -246,13 +273,13 @@ def write_report(exceptions: DataFrame, status: DataFrame, out: str, all_regions
 
 def read_exceptions(spark: SparkSession, out: str) -> DataFrame:
     """Exception rows of a written report (quiet markers removed)."""
-    df = spark.read.parquet(posixpath.join(out, "exceptions"))
+    df = _read_written(spark, out, "exceptions")
     return df.where(F.col("is_exception")).select(*EXCEPTION_COLUMNS)
 
 
 def read_status(spark: SparkSession, out: str) -> DataFrame:
     """Status rows of a written report."""
-    return spark.read.parquet(posixpath.join(out, "status")).select(*STATUS_COLUMNS)
+    return _read_written(spark, out, "status").where("in_report").select(*STATUS_COLUMNS)
 
 
 def daily_quality_report(
@@ -280,16 +307,24 @@ def daily_quality_report(
     return written.join(status.select(*SCOPE).distinct(), SCOPE, "left_semi")
 
 
+PROGRESS = "report_date date, scope string"
+
+
 def _done_path(out: str) -> str:
     return posixpath.join(out, "_finished_dates")
 
 
-def finished_dates(spark: SparkSession, out: str) -> set[_dt.date]:
-    """Dates a backfill under ``out`` has completed (read from its small progress table)."""
+def _scope_name(regions: Sequence[str] | None) -> str:
+    return "all" if regions is None else json.dumps(sorted(set(regions)))
+
+
+def finished_dates(spark: SparkSession, out: str, regions: Sequence[str] | None = None) -> set[_dt.date]:
+    """Dates a backfill under ``out`` has completed for these regions, alone or with all others."""
     path = _done_path(out)
     # Appending an empty frame creates the progress table on first use.
-    spark.createDataFrame([], "report_date date").write.mode("append").parquet(path)
-    return {r["report_date"] for r in spark.read.parquet(path).select("report_date").distinct().collect()}
+    spark.createDataFrame([], PROGRESS).write.mode("append").parquet(path)
+    done = spark.read.schema(PROGRESS).parquet(path).where(F.col("scope").isin("all", _scope_name(regions)))
+    return {r["report_date"] for r in done.select("report_date").distinct().collect()}
 
 
 def _chunks(dates: list[_dt.date], size: int) -> list[DateSpan]:
@@ -327,10 +362,10 @@ def daily_quality_backfill(
     dates = date_range(start, end)
     if not dates:
         return spark.createDataFrame([], EXCEPTION_SCHEMA)
-    done = finished_dates(spark, out) if resume else set()
+    done = finished_dates(spark, out, regions) if resume else set()
     for span in _chunks([d for d in dates if d not in done], chunk_days):
         daily_quality_report(product_hist, search_hist, span, out, regions)
-        finished = spark.createDataFrame([(d,) for d in date_range(span.start, span.end)], "report_date date")
+        finished = spark.createDataFrame([(d, _scope_name(regions)) for d in date_range(span.start, span.end)], PROGRESS)
         finished.write.mode("append").parquet(_done_path(out))
     result = read_exceptions(spark, out).where(F.col("report_date").between(lit_date(dates[0]), lit_date(dates[-1])))
     if regions is not None:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daywatch.functions.dates import DateLike, lit_date
-from daywatch.operators.joins import join_dimension
 from daywatch.sources.schemas import SEARCH_HIST
 
 PARTITION_COL = "customer"
@@ -35,7 +34,7 @@ def history_extract(search_hist: DataFrame, customers: DataFrame, start: DateLik
     rows = search_hist.where(F.col("report_date").between(lit_date(start), lit_date(end)))
     ids = customers.select(F.col("id").alias("customers_id")).where(F.col("customers_id").isNotNull()).distinct()
     # A join on a named column puts that column first; restore table order for the CSV header.
-    return join_dimension(rows, ids, "customers_id", "left_semi").select(*[f.name for f in SEARCH_HIST.fields])
+    return rows.join(ids, "customers_id", "left_semi").select(*[f.name for f in SEARCH_HIST.fields])
 
 
 def write_extract(extract: DataFrame, out: str) -> None:

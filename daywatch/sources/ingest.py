@@ -105,8 +105,3 @@ def ingest_product_hist(spark: SparkSession, paths: Sequence[str], target: str)
 def ingest_search_hist(spark: SparkSession, paths: Sequence[str], target: str) -> DataFrame:
     """Load search snapshot files into the search history table."""
     return ingest(spark, paths, "search_hist", target)
-
-
-def loaded_dates(df: DataFrame) -> DataFrame:
-    """Distinct report dates of a history table."""
-    return df.select(F.col("report_date")).distinct()

@@ -40,6 +40,20 @@ SEARCH_HIST = T.StructType(
     ]
 )
 
+GEO_HIST = T.StructType(
+    [
+        T.StructField("report_date", T.DateType()),
+        T.StructField("region", T.StringType()),
+        T.StructField("area", T.StringType()),
+        T.StructField("online_store", T.StringType()),
+        T.StructField("customers_id", T.LongType()),
+        T.StructField("brand_owner", T.StringType()),
+        T.StructField("trusted_rpc", T.StringType()),
+        T.StructField("availability", T.StringType()),
+        T.StructField("captured_at", T.TimestampType()),
+    ]
+)
+
 CUSTOMERS = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -74,6 +88,7 @@ CUSTOMERS_REPORTS = T.StructType(
 SCHEMAS: dict[str, T.StructType] = {
     "product_hist": PRODUCT_HIST,
     "search_hist": SEARCH_HIST,
+    "geo_hist": GEO_HIST,
     "customers": CUSTOMERS,
     "online_stores": ONLINE_STORES,
     "products": PRODUCTS,

@@ -9,14 +9,15 @@ reported in one pass per run of consecutive dates with
 ``plans.report.daily_quality_backfill``, which writes the exceptions and
 status tables and records finished dates, so a restarted stream neither
 skips nor repeats a report. The reports read the history tables passed in
-(the tables the snapshots are loaded into).
+(the tables the snapshots are loaded into); pass functions that open them, so
+that every batch sees what has been loaded by then.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,26 +29,40 @@ from daywatch.streaming.versioned import VersionedTable
 
 MICROS_PER_DAY = 86_400_000_000
 
-PROGRESS = T.StructType([T.StructField("batch", T.LongType()), T.StructField("max_capture_day", T.LongType())])
+PROGRESS = T.StructType(
+    [
+        T.StructField("batch", T.LongType()),
+        T.StructField("max_capture_day", T.LongType()),
+        T.StructField("max_report_date", T.DateType()),
+    ]
+)
+
+History = DataFrame | Callable[[], DataFrame]
+
+
+def _opened(history: History) -> DataFrame:
+    """The table as it is now: a DataFrame opened earlier doesn't see files added since."""
+    return history() if callable(history) else history
 
 
 def _progress(root: str) -> VersionedTable:
     return VersionedTable(posixpath.join(root, "progress"), PROGRESS, ["batch"])
 
 
-def loaded_through(spark: SparkSession, root: str) -> _dt.date | None:
-    """The last report date whose loading has finished, from the recorded progress."""
-    row = _progress(root).versions(spark).agg(F.max("max_capture_day")).first()
-    if row is None or row[0] is None:
+def last_finished(spark: SparkSession, root: str, lateness_days: int) -> _dt.date | None:
+    """The last report date whose loading has finished, never one later than the last date seen."""
+    row = _progress(root).versions(spark).agg(F.max("max_capture_day"), F.max("max_report_date")).first()
+    if row is None or row[0] is None or row[1] is None:
         return None
-    return _dt.date(1970, 1, 1) + _dt.timedelta(days=int(row[0]))
+    # Rows of date d are captured from d on; d is final once captures reach d + 1 + lateness.
+    return min(_dt.date(1970, 1, 1) + _dt.timedelta(days=int(row[0]) - 1 - lateness_days), row[1])
 
 
 def start_daily_quality(
     spark: SparkSession,
     source: str,
-    product_hist: DataFrame,
-    search_hist: DataFrame,
+    product_hist: History,
+    search_hist: History,
     out: str,
     root: str,
     lateness_days: int = 1,
@@ -58,28 +73,25 @@ def start_daily_quality(
     """Start the stream; each batch reports every report date that has finished loading."""
     progress = _progress(root)
     progress.create(spark)
-    first_date = product_hist.agg(F.min("report_date")).first()[0]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         day = F.floor(F.unix_micros("captured_at") / F.lit(MICROS_PER_DAY))
-        seen = batch.agg(F.max(day).cast("long").alias("max_capture_day"))
-        progress.write_batch(seen.select(F.lit(batch_id).cast("long").alias("batch"), "max_capture_day"), batch_id)
-        captured = loaded_through(spark, root)
-        if captured is None or first_date is None:
-            return
-        # Rows of date d are captured from d on; d is final once captures reach d + 1 + lateness.
-        last_final = captured - _dt.timedelta(days=1 + lateness_days)
-        if last_final >= first_date:
+        seen = batch.agg(F.max(day).cast("long").alias("max_capture_day"), F.max("report_date").alias("max_report_date"))
+        progress.write_batch(seen.select(F.lit(batch_id).cast("long").alias("batch"), *seen.columns), batch_id)
+        last_final = last_finished(spark, root, lateness_days)
+        listings, searches = _opened(product_hist), _opened(search_hist)
+        first_date = listings.agg(F.min("report_date")).first()[0]
+        if last_final and first_date and last_final >= first_date:
             # Dates that became final in this batch are reported together in one pass.
             span_days = (last_final - first_date).days + 1
             report.daily_quality_backfill(
-                product_hist, search_hist, first_date, last_final, out, regions, chunk_days=span_days
+                listings, searches, first_date, last_final, out, regions, chunk_days=span_days
             )
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "5 minutes"}
     return (
         read_listing_stream(spark, source, files_per_batch)
-        .select("captured_at")
+        .select("captured_at", "report_date")
         .writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", posixpath.join(root, "_checkpoints", "daily_quality"))
         .trigger(**trigger)
@@ -90,8 +102,8 @@ def start_daily_quality(
 def run_daily_quality(
     spark: SparkSession,
     source: str,
-    product_hist: DataFrame,
-    search_hist: DataFrame,
+    product_hist: History,
+    search_hist: History,
     out: str,
     root: str,
     lateness_days: int = 1,

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from daywatch.session import recommended_conf
 
-TABLES = ("product_hist", "search_hist", "customers", "online_stores", "products", "customers_reports")
+TABLES = ("product_hist", "search_hist", "geo_hist", "customers", "online_stores", "products", "customers_reports")
 
 
 def data_root() -> str:

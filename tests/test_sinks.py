@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from daywatch import jobs
 from daywatch.plans import report
 from daywatch.sources import export, ingest
+from daywatch.sources.schemas import SCHEMAS
 
 from .builders import TODAY, YDAY, listing_frame, listings, search, search_frame
 from .compare import spark_rows
@@ -146,3 +147,35 @@ def test_report_scoped_to_catalogue_regions(spark, scratch_dir):
     rows = status.collect()
     assert {r.region for r in rows} == regions
     assert len(rows) == 12 * len(regions)
+
+
+def test_all_region_rerun_leaves_no_row_of_a_region_that_has_gone(spark, scratch_dir):
+    rows = [("2024-03-01", region, 30) for region in ("01", "", "XX")]
+    full = counted_listings(spark, rows)
+    searches = spark.createDataFrame([], SCHEMAS["search_hist"])
+    out = f"{scratch_dir}/gone-region"
+    status = report.daily_quality_report(full, searches, "2024-03-01", out)
+    assert {r.region for r in status.collect()} == {"01", "", "XX"}
+    assert report.read_exceptions(spark, out).where("region = 'XX'").count() > 0
+    report.daily_quality_report(full.where("region <> 'XX'"), searches, "2024-03-01", out)
+    assert {r.region for r in report.read_status(spark, out).collect()} == {"01", ""}
+    assert {r.region for r in report.read_exceptions(spark, out).collect()} == {"01", ""}
+
+
+def test_backfill_of_one_region_does_not_finish_the_others(spark, scratch_dir):
+    full = counted_listings(spark, [("2024-03-01", "UK", 30), ("2024-03-01", "DE", 30)])
+    searches = spark.createDataFrame([], SCHEMAS["search_hist"])
+    out = f"{scratch_dir}/scoped-backfill"
+    report.daily_quality_backfill(full, searches, "2024-03-01", "2024-03-01", out, ["UK"])
+    everything = report.daily_quality_backfill(full, searches, "2024-03-01", "2024-03-01", out)
+    assert {r.region for r in everything.collect()} == {"UK", "DE"}
+
+
+def counted_listings(spark, counts):
+    """``n`` listings of one customer for each (date, region, n)."""
+    rows = [
+        (dt.date.fromisoformat(day), region, "Store", 1, "Owner", "Brand", f"{region}{i}", "in stock", 1, 4.0, 0.0, None)
+        for day, region, n in counts
+        for i in range(n)
+    ]
+    return spark.createDataFrame(rows, SCHEMAS["product_hist"])
