@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +58,18 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     and later stages read the small result instead of recomputing it), but
     stores columnar, compressed Parquet instead of serialized rows.
     """
-    path = posixpath.join(scratch_path(df.sparkSession, label), "table")
+    return write_scratch(df, label)[0]
+
+
+def write_scratch(df: DataFrame, label: str) -> tuple[DataFrame, Callable[[], None]]:
+    """Like ``materialize``, with a function that removes the table early, for large ones that are soon done with."""
+    spark = df.sparkSession
+    folder = scratch_path(spark, label)
+    path = posixpath.join(folder, "table")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def remove() -> None:
+        where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+
+    return spark.read.schema(df.schema).parquet(path), remove
