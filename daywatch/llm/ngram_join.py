@@ -27,11 +27,13 @@ from pyspark.sql import functions as F
 
 from daywatch.llm.words import SPACED, as_list_array, distinct, find_words, gram_hashes, text_slices
 from daywatch.operators.components import linked_groups
-from daywatch.sources.paths import materialize
+from daywatch.sources.paths import materialize, write_scratch
 
 GRAM_WORDS = 4
 # Least similarity in percent.
 SIMILARITY = 85
+# N-grams that the first look takes beyond those needed to find one in common, in percent of a set.
+EXTRA = 5
 
 
 def gram_sets(text: Column, n: int = GRAM_WORDS, ignore_case: bool = True) -> Column:
@@ -64,7 +66,7 @@ def _may_link(a: str, b: str, percent: int, left: str = "known") -> Column:
     return (100 * least >= percent * (total - least)) & ((100 + percent) * most >= percent * total)
 
 
-def _holders(rows: DataFrame) -> Column:
+def _holders() -> Column:
     return F.count("*").over(Window.partitionBy("gram"))
 
 
@@ -75,22 +77,25 @@ def _candidates(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     sets, the lowest ``n - shared + k`` hashes have ``k`` in common.
     """
     grams = docs.select("doc_id", gram_sets(F.col("text")).alias("grams"))
-    extra = F.floor(F.col("n") * (100 - percent) / 100)
+    extra = F.floor(F.col("n") * EXTRA / 100)
     lowest = F.slice("grams", 1, (F.col("n") - _least_shared(F.col("n"), percent) + extra).cast("int"))
     members = grams.select("doc_id", F.size("grams").alias("n"), F.xxhash64("grams").alias("key"), "grams")
-    members = materialize(members.select("doc_id", "n", "key", lowest.alias("lowest")), "gram-sets")
+    wide, remove = write_scratch(members.select("doc_id", "n", "key", lowest.alias("lowest")), "gram-sets")
 
-    single = members.where(_least_shared(F.col("n"), percent) < F.col("n")).dropDuplicates(["key"])
-    rows = single.select("key", "n", F.explode("lowest").alias("gram")).withColumn("holders", _holders(members))
+    single = wide.where(_least_shared(F.col("n"), percent) < F.col("n")).dropDuplicates(["key"])
+    rows = single.select("key", "n", F.explode("lowest").alias("gram")).withColumn("holders", _holders())
     shared = rows.where("holders > 1").groupBy("key", "n").agg(F.count("*").alias("known"))
-    common = F.floor(_least_shared(F.col("n"), percent) * (100 - percent) / 100)
+    common = F.floor(_least_shared(F.col("n"), percent) * EXTRA / 100)
     open_keys = shared.where(F.col("known") >= F.greatest(common, F.lit(1))).select("key")
+    open_keys = materialize(open_keys, "open-keys")
+    members = materialize(wide.select("doc_id", "n", "key"), "members")
+    remove()
     first = members.groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(open_keys, "key")
 
     # Written first, so that only these texts are turned into sets, after the join.
     texts = materialize(docs.select("doc_id", "text").join(first, "doc_id").select("key", "text"), "open-texts")
     sets = texts.select("key", gram_sets(F.col("text")).alias("grams")).where(F.xxhash64("grams") == F.col("key")).dropDuplicates(["key"])
-    return members.select("doc_id", "n", "key"), materialize(sets.select("key", F.size("grams").alias("n"), "grams"), "open-sets")
+    return members, materialize(sets.select("key", F.size("grams").alias("n"), "grams"), "open-sets")
 
 
 def _rare_columns(sets: DataFrame, percent: int) -> DataFrame:
@@ -99,7 +104,7 @@ def _rare_columns(sets: DataFrame, percent: int) -> DataFrame:
     ``after`` counts the n-grams of the set from this one on: all that it can
     share with a set with which it has no rarer one in common.
     """
-    rows = sets.select("key", "n", F.explode("grams").alias("gram")).withColumn("holders", _holders(sets)).where("holders > 1")
+    rows = sets.select("key", "n", F.explode("grams").alias("gram")).withColumn("holders", _holders()).where("holders > 1")
     each = Window.partitionBy("key")
     rows = rows.withColumn("known", F.count("*").over(each)).where(F.col("known") >= _least_shared(F.col("n"), percent))
     place = F.col("n") - F.col("known") + F.row_number().over(each.orderBy("holders", "gram"))
