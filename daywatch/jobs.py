@@ -1,9 +1,9 @@
 """Job entry points: ``job(spark, base, ...) -> DataFrame``.
 
 Each job reads the tables it needs from ``base`` (one ``<name>.parquet`` file
-or folder per table, read with the declared schema) and returns the result
-of one query as a lazy DataFrame; sink jobs write their tables and return
-what they wrote, read back.
+or folder per table, read with the declared schema, or ``catalog:<database>``
+for catalog tables) and returns the result of one query as a lazy DataFrame;
+sink jobs write their tables and return what they wrote, read back.
 
 ``as_of`` defaults to the latest report date present in the history the job
 reads, which is how a daily run is scheduled; pass a date to run any other
@@ -25,19 +25,23 @@ from daywatch.operators import rollup as rollup_ops
 from daywatch.plans import approx, catalog, checks, history, listings, models, owners, profiling, report
 from daywatch.sources import export, ingest
 from daywatch.sources.paths import default_output
-from daywatch.sources.tables import load_tables, table_path
+from daywatch.sources.tables import load_tables, partition_dates, read_table, table_path
 
 
-def latest_date(df: DataFrame) -> DateLike:
-    """The latest ``report_date`` of a history table (a single scalar)."""
-    value = df.agg(F.max("report_date")).first()[0]
+def latest_date(spark: SparkSession, base: str, name: str) -> DateLike:
+    """The latest ``report_date`` of a history table; one stored by date is opened only at its latest date."""
+    rows = read_table(spark, base, name)
+    for day in partition_dates(spark, base, name):
+        if not rows.where(F.col("report_date") == F.lit(day)).isEmpty():
+            return day
+    value = rows.agg(F.max("report_date")).first()[0]
     if value is None:
-        raise ValueError("the history table has no rows, so there is no latest report date")
+        raise ValueError(f"{name} has no rows, so there is no latest report date")
     return value
 
 
-def _as_of(df: DataFrame, as_of: DateLike | None) -> DateLike:
-    return to_date(as_of) if as_of is not None else latest_date(df)
+def _as_of(spark: SparkSession, base: str, name: str, as_of: DateLike | None) -> DateLike:
+    return to_date(as_of) if as_of is not None else latest_date(spark, base, name)
 
 
 def _output(spark: SparkSession, name: str, *inputs: str) -> str:
@@ -54,7 +58,7 @@ def _listing_check(name: str):
         spark: SparkSession, base: str, as_of: DateLike | None = None, regions: Sequence[str] | None = None
     ) -> DataFrame:
         product_hist = load_tables(spark, base).product_hist
-        return getattr(checks, name)(product_hist, _as_of(product_hist, as_of), regions)
+        return getattr(checks, name)(product_hist, _as_of(spark, base, "product_hist", as_of), regions)
 
     job.__name__ = name
     job.__doc__ = getattr(checks, name).__doc__
@@ -66,7 +70,7 @@ def _search_check(name: str):
         spark: SparkSession, base: str, as_of: DateLike | None = None, regions: Sequence[str] | None = None
     ) -> DataFrame:
         search_hist = load_tables(spark, base).search_hist
-        return getattr(checks, name)(search_hist, _as_of(search_hist, as_of), regions)
+        return getattr(checks, name)(search_hist, _as_of(spark, base, "search_hist", as_of), regions)
 
     job.__name__ = name
     job.__doc__ = getattr(checks, name).__doc__
@@ -90,7 +94,7 @@ week_over_week_listing_change = _listing_check("week_over_week_listing_change")
 def geo_availability_change(spark: SparkSession, base: str, as_of: DateLike | None = None) -> DataFrame:
     """Delivery areas where the count of listings in some availability state swung by more than 20%."""
     geo_hist = load_tables(spark, base).geo_hist
-    return checks.geo_availability_change(geo_hist, _as_of(geo_hist, as_of))
+    return checks.geo_availability_change(geo_hist, _as_of(spark, base, "geo_hist", as_of))
 
 
 search_term_coverage_shift = _search_check("search_term_coverage_shift")
@@ -106,7 +110,7 @@ def state_spike(
 ) -> DataFrame:
     """Void rise rule for any availability state per store, all regions but the excluded ones."""
     product_hist = load_tables(spark, base).product_hist
-    return checks.state_spike(product_hist, _as_of(product_hist, as_of), state, exclude_regions)
+    return checks.state_spike(product_hist, _as_of(spark, base, "product_hist", as_of), state, exclude_regions)
 
 
 # --- whole-history checks -------------------------------------------------------------------
@@ -138,25 +142,25 @@ def search_score_drop_history(spark: SparkSession, base: str) -> DataFrame:
 def listing_trend(spark: SparkSession, base: str, as_of: DateLike | None = None, days: int = 7) -> DataFrame:
     """Daily listing count per store over the eight days ending ``as_of``."""
     product_hist = load_tables(spark, base).product_hist
-    return listings.listing_trend(product_hist, _as_of(product_hist, as_of), days)
+    return listings.listing_trend(product_hist, _as_of(spark, base, "product_hist", as_of), days)
 
 
 def new_listings_today(spark: SparkSession, base: str, as_of: DateLike | None = None) -> DataFrame:
     """Listings present today and absent yesterday."""
     product_hist = load_tables(spark, base).product_hist
-    return listings.new_listings_today(product_hist, _as_of(product_hist, as_of))
+    return listings.new_listings_today(product_hist, _as_of(spark, base, "product_hist", as_of))
 
 
 def delisted_today(spark: SparkSession, base: str, as_of: DateLike | None = None) -> DataFrame:
     """Listings present yesterday and absent today."""
     product_hist = load_tables(spark, base).product_hist
-    return listings.delisted_today(product_hist, _as_of(product_hist, as_of))
+    return listings.delisted_today(product_hist, _as_of(spark, base, "product_hist", as_of))
 
 
 def availability_transitions(spark: SparkSession, base: str, as_of: DateLike | None = None) -> DataFrame:
     """Listings per store by availability yesterday and today."""
     product_hist = load_tables(spark, base).product_hist
-    return listings.availability_transitions(product_hist, _as_of(product_hist, as_of))
+    return listings.availability_transitions(product_hist, _as_of(spark, base, "product_hist", as_of))
 
 
 def void_streaks(spark: SparkSession, base: str) -> DataFrame:
@@ -167,7 +171,7 @@ def void_streaks(spark: SparkSession, base: str) -> DataFrame:
 def top_void_rate_stores(spark: SparkSession, base: str, as_of: DateLike | None = None, k: int = 10) -> DataFrame:
     """The ten stores with the highest share of void listings today."""
     product_hist = load_tables(spark, base).product_hist
-    return listings.top_void_rate_stores(product_hist, _as_of(product_hist, as_of), k)
+    return listings.top_void_rate_stores(product_hist, _as_of(spark, base, "product_hist", as_of), k)
 
 
 # --- profiles -----------------------------------------------------------------------------------
@@ -176,7 +180,7 @@ def top_void_rate_stores(spark: SparkSession, base: str, as_of: DateLike | None
 def missing_store_loads(spark: SparkSession, base: str, as_of: DateLike | None = None) -> DataFrame:
     """Stores with rows yesterday and none today."""
     product_hist = load_tables(spark, base).product_hist
-    return profiling.missing_store_loads(product_hist, _as_of(product_hist, as_of))
+    return profiling.missing_store_loads(product_hist, _as_of(spark, base, "product_hist", as_of))
 
 
 def load_gaps(spark: SparkSession, base: str) -> DataFrame:
@@ -254,7 +258,7 @@ def rating_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
 def customers_due(spark: SparkSession, base: str, as_of: DateLike | None = None) -> DataFrame:
     """Customers whose report is due on ``as_of`` (default: the latest listing date)."""
     tables = load_tables(spark, base)
-    return catalog.customers_due(tables.customers_reports, _as_of(tables.product_hist, as_of))
+    return catalog.customers_due(tables.customers_reports, _as_of(spark, base, "product_hist", as_of))
 
 
 def never_due_schedules(spark: SparkSession, base: str) -> DataFrame:
@@ -279,7 +283,7 @@ def regions_without_listings(spark: SparkSession, base: str, as_of: DateLike | N
     t = load_tables(spark, base)
     product_hist = t.product_hist
     return catalog.regions_without_listings(
-        t.products, t.online_stores, t.customers, product_hist, _as_of(product_hist, as_of)
+        t.products, t.online_stores, t.customers, product_hist, _as_of(spark, base, "product_hist", as_of)
     )
 
 
@@ -288,7 +292,7 @@ def catalog_vs_observed(spark: SparkSession, base: str, as_of: DateLike | None =
     t = load_tables(spark, base)
     product_hist = t.product_hist
     return catalog.catalog_vs_observed(
-        t.products, t.online_stores, t.customers, product_hist, _as_of(product_hist, as_of)
+        t.products, t.online_stores, t.customers, product_hist, _as_of(spark, base, "product_hist", as_of)
     )
 
 
@@ -296,7 +300,7 @@ def due_customer_count_changes(spark: SparkSession, base: str, as_of: DateLike |
     """Listing-count changes of customers whose report is due."""
     t = load_tables(spark, base)
     product_hist = t.product_hist
-    return catalog.due_customer_count_changes(product_hist, t.customers_reports, _as_of(product_hist, as_of))
+    return catalog.due_customer_count_changes(product_hist, t.customers_reports, _as_of(spark, base, "product_hist", as_of))
 
 
 def catalog_orphan_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -309,14 +313,14 @@ def catalog_products_missing_today(spark: SparkSession, base: str, as_of: DateLi
     """Active catalogue products not observed today."""
     t = load_tables(spark, base)
     product_hist = t.product_hist
-    return catalog.catalog_products_missing_today(t.products, t.online_stores, product_hist, _as_of(product_hist, as_of))
+    return catalog.catalog_products_missing_today(t.products, t.online_stores, product_hist, _as_of(spark, base, "product_hist", as_of))
 
 
 def observed_not_in_catalog(spark: SparkSession, base: str, as_of: DateLike | None = None) -> DataFrame:
     """Listings observed today without a catalogue entry."""
     t = load_tables(spark, base)
     product_hist = t.product_hist
-    return catalog.observed_not_in_catalog(product_hist, t.products, t.online_stores, _as_of(product_hist, as_of))
+    return catalog.observed_not_in_catalog(product_hist, t.products, t.online_stores, _as_of(spark, base, "product_hist", as_of))
 
 
 # --- the daily report -------------------------------------------------------------------------
@@ -328,14 +332,14 @@ def run_checks(
     """All twelve daily checks in one exceptions table."""
     t = load_tables(spark, base)
     product_hist = t.product_hist
-    return report.run_checks(product_hist, t.search_hist, _as_of(product_hist, as_of), regions)
+    return report.run_checks(product_hist, t.search_hist, _as_of(spark, base, "product_hist", as_of), regions)
 
 
 def late_row_effect(spark: SparkSession, base: str, as_of: DateLike | None = None, lateness_days: int = 1) -> DataFrame:
     """Exceptions of ``as_of`` that change once late-captured rows have arrived."""
     t = load_tables(spark, base)
     product_hist = t.product_hist
-    return report.late_row_effect(product_hist, t.search_hist, _as_of(product_hist, as_of), lateness_days)
+    return report.late_row_effect(product_hist, t.search_hist, _as_of(spark, base, "product_hist", as_of), lateness_days)
 
 
 def exceptions_by_day(spark: SparkSession, base: str) -> DataFrame:
@@ -348,7 +352,7 @@ def regions_with_exceptions(spark: SparkSession, base: str, as_of: DateLike | No
     """Regions where at least one check fired."""
     t = load_tables(spark, base)
     product_hist = t.product_hist
-    return report.regions_with_exceptions(product_hist, t.search_hist, _as_of(product_hist, as_of))
+    return report.regions_with_exceptions(product_hist, t.search_hist, _as_of(spark, base, "product_hist", as_of))
 
 
 def daily_quality_report(
@@ -371,7 +375,7 @@ def daily_quality_report(
         found = catalog.discover_regions(t.products, t.online_stores, t.customers).collect()
         regions = sorted(r.region for r in found)
     out = out or _output(spark, "daily_quality_report", base, uuid.uuid4().hex)
-    return report.daily_quality_report(product_hist, t.search_hist, _as_of(product_hist, as_of), out, regions)
+    return report.daily_quality_report(product_hist, t.search_hist, _as_of(spark, base, "product_hist", as_of), out, regions)
 
 
 def daily_quality_backfill(
@@ -452,7 +456,7 @@ def export_history(
 def listing_anomaly_model(spark: SparkSession, base: str, as_of: DateLike | None = None) -> DataFrame:
     """Score each store's day-over-day movements against its learned normal movement."""
     product_hist = load_tables(spark, base).product_hist
-    return models.listing_anomaly_model(product_hist, _as_of(product_hist, as_of))
+    return models.listing_anomaly_model(product_hist, _as_of(spark, base, "product_hist", as_of))
 
 
 def listing_count_forecast(spark: SparkSession, base: str) -> DataFrame:

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daywatch.functions import rules
-from daywatch.functions.measures import mean_of, rounded_mean, summed
-from daywatch.operators.compare import AsOf, compare_days, day_roles, drop_null_keys, single_day
+from daywatch.functions.measures import count_nonnull, mean_of, rounded_mean, summed
+from daywatch.operators.compare import AsOf, compare_days, drop_null_keys, single_day, two_day_slice
 from daywatch.operators.rollup import listing_components
 
 STORE = ["region", "online_store"]
@@ -253,25 +253,19 @@ def search_term_coverage_shift(
 ) -> DataFrame:
     """Search terms where the number of a customer's distinct products found swung by more than 20%.
 
-    Distinct counting first reduces to one row per (key, product) with a
-    presence flag per day, then counts flags per key: two shuffles of
-    partially aggregated rows, no row expansion, and a hot customer's rows
-    are spread over its products in the first shuffle.
+    Rows are first reduced to one per day, key and product, which spreads a
+    hot customer over its products; only then are the days aligned, so a span
+    of dates doubles no raw rows.
     """
     rows = drop_null_keys(in_regions(search_hist, regions, "market"), SEARCH_TERM_KEYS)
     # A key without any product code on both days stays at 0/0 and cannot fire.
-    rows = rows.where(F.col("trusted_rpc").isNotNull())
-    roles = day_roles(rows, as_of)
-    per_product = roles.rows.groupBy(*roles.group, *SEARCH_TERM_KEYS, "trusted_rpc").agg(
-        F.max(F.when(roles.today, F.lit(1))).alias("t_p"),
-        F.max(F.when(roles.baseline, F.lit(1))).alias("y_p"),
-    )
-    per_key = per_product.groupBy(*roles.date_keys, *SEARCH_TERM_KEYS).agg(
-        F.count("t_p").cast("bigint").alias("tday"),
-        F.count("y_p").cast("bigint").alias("yday"),
+    rows = two_day_slice(rows, as_of).where(F.col("trusted_rpc").isNotNull())
+    found = rows.select("report_date", *SEARCH_TERM_KEYS, "trusted_rpc").distinct()
+    out = compare_days(
+        found, SEARCH_TERM_KEYS, count_nonnull("trusted_rpc"), as_of, value_type="bigint", diffs=False
     )
     return _dated(
-        per_key.where(rules.band_rule("tday", "yday")),
+        out.where(rules.band_rule("tday", "yday")),
         F.col("market").alias("region"),
         "online_store",
         "customers_id",

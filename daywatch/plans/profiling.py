@@ -64,12 +64,14 @@ def duplicate_listing_rows(product_hist: DataFrame) -> DataFrame:
     """Listings recorded more than once for one store and day (double loads).
 
     ``n_identical`` counts rows beyond the first that equal an earlier row of
-    the group in every column: rows are first grouped by all columns, so each
-    distinct row contributes ``copies - 1``.
+    the group in every column. Rows of a listing are told apart by a 64-bit
+    hash, so only the keys and one number per row cross the network.
     """
     keys = ["report_date", "online_store", "trusted_rpc"]
     rows = drop_null_keys(product_hist, ["online_store", "trusted_rpc"])
-    copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # The hash skips nulls; the flags keep a value apart from the same value in the next column.
+    content = F.xxhash64(*[c for name in rows.columns for c in (F.col(name).isNull(), F.col(name))])
+    copies = rows.groupBy(*keys, content.alias("_row")).agg(F.count(F.lit(1)).alias("_copies"))
     per_listing = copies.groupBy(*keys).agg(
         F.sum("_copies").cast("bigint").alias("n_rows"),
         F.sum(F.col("_copies") - 1).cast("bigint").alias("n_identical"),

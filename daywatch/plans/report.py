@@ -399,13 +399,14 @@ def late_row_effect(
     captured before midnight UTC of ``as_of + 1 + lateness_days``) is compared
     with the report over every row: ``change`` is 'removed' for exception
     rows that no longer hold and 'added' for rows that appear only with the
-    late rows (a changed value shows as one of each). Both sides are small
-    exception sets compared whole-row, null-safe.
+    late rows (a changed value shows as one of each). Equal rows of the two
+    reports cancel out in one grouping, so each report is worked out once.
     """
     cutoff_day = (to_date(as_of) - _dt.date(1970, 1, 1)).days + 1 + lateness_days
     in_time = F.unix_micros(F.col("captured_at")) < F.lit(cutoff_day * MICROS_PER_DAY)
     at_report = run_checks(product_hist.where(in_time), search_hist.where(in_time), as_of)
     final = run_checks(product_hist, search_hist, as_of)
-    removed = at_report.exceptAll(final).withColumn("change", F.lit("removed"))
-    added = final.exceptAll(at_report).withColumn("change", F.lit("added"))
-    return removed.unionByName(added).select("change", *EXCEPTION_COLUMNS)
+    both = final.withColumn("_n", F.lit(1)).unionByName(at_report.withColumn("_n", F.lit(-1)))
+    left = both.groupBy(*EXCEPTION_COLUMNS).agg(F.sum("_n").cast("int").alias("_n")).where(F.col("_n") != 0)
+    change = F.when(F.col("_n") > 0, F.lit("added")).otherwise(F.lit("removed"))
+    return left.select(F.explode(F.array_repeat(change, F.abs("_n"))).alias("change"), *EXCEPTION_COLUMNS)

@@ -1,9 +1,9 @@
 """Load raw daily snapshot files into ``report_date``-partitioned history tables.
 
-* Files are read with the declared schema, never an inferred one; each input
-  path's own Parquet schema (from its footer) is checked first, and files
-  whose columns or types differ from the declaration are rejected before
-  anything is written.
+* Files are read with the declared schema, never an inferred one; every
+  file's own Parquet schema (from its footer) is checked first, and if the
+  columns or types of any differ from the declaration, the load is rejected
+  before anything is written.
 * Rows are kept exactly, repeated rows and null keys included (the checks
   count them). Only NaN ratings / price changes become null in the listing
   history.
@@ -21,6 +21,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,9 @@ from pyspark.sql import types as T
 from daywatch.functions.measures import nan_to_null
 from daywatch.sources.schemas import SCHEMAS
 
+# Footers read side by side, each by a small Spark job.
+FOOTERS_AT_ONCE = 16
+
 NAN_TO_NULL = {"product_hist": ("normalised_ratings", "change_on_last_period")}
 
 
@@ -43,24 +48,24 @@ def _same_type(found: T.DataType, declared: T.DataType) -> bool:
     return isinstance(declared, T.TimestampType) and isinstance(found, T.TimestampNTZType)
 
 
+def _difference(found: T.StructType, declared: T.StructType) -> str:
+    """How the columns of a file differ from the declared ones; empty if they don't."""
+    if found.names != declared.names:
+        return f"columns {found.names}"
+    return "; ".join(
+        f"{f.name} is {f.dataType.simpleString()}, expected {d.dataType.simpleString()}"
+        for f, d in zip(found.fields, declared.fields, strict=True)
+        if not _same_type(f.dataType, d.dataType)
+    )
+
+
 def check_snapshot_schema(spark: SparkSession, paths: Sequence[str], name: str) -> None:
-    """Raise ``SchemaMismatch`` listing every path whose schema differs from table ``name``'s."""
+    """Raise ``SchemaMismatch`` listing every file under ``paths`` whose schema differs from table ``name``'s."""
     declared = SCHEMAS[name]
-    problems = []
-    for path in paths:
-        found = spark.read.parquet(path).schema
-        found_cols = [(f.name, f.dataType) for f in found.fields]
-        want_cols = [(f.name, f.dataType) for f in declared.fields]
-        if [c for c, _ in found_cols] != [c for c, _ in want_cols]:
-            problems.append(f"{path}: columns {[c for c, _ in found_cols]}")
-            continue
-        bad = [
-            f"{c} is {ft.simpleString()}, expected {wt.simpleString()}"
-            for (c, ft), (_, wt) in zip(found_cols, want_cols, strict=True)
-            if not _same_type(ft, wt)
-        ]
-        if bad:
-            problems.append(f"{path}: " + "; ".join(bad))
+    files = [unquote(f) for f in spark.read.schema(declared).parquet(*paths).inputFiles()]
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        found = pool.map(lambda file: _difference(spark.read.parquet(file).schema, declared), files)
+        problems = [f"{file}: {difference}" for file, difference in zip(files, found, strict=True) if difference]
     if problems:
         raise SchemaMismatch(f"snapshot files do not match the {name} schema: " + " | ".join(problems))
 

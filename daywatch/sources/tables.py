@@ -8,13 +8,18 @@ as a catalog table. Reads always use the declared schema, so filters on
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daywatch.sources.schemas import SCHEMAS
 
+# Before the name of a database whose tables are read instead of files.
+CATALOG = "catalog:"
+
 
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` under a base folder."""
@@ -22,10 +27,22 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
+    """Read one table with its declared schema from a folder, or from the database in ``catalog:<database>``."""
+    if base.startswith(CATALOG):
+        return read_catalog_table(spark, f"{base.removeprefix(CATALOG)}.{name}", name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def partition_dates(spark: SparkSession, base: str, name: str) -> list[dt.date]:
+    """Report dates with a folder of their own in a table, latest first; none if it isn't stored by date."""
+    if base.startswith(CATALOG):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [re.fullmatch(r"report_date=(\d{4}-\d\d-\d\d)", s.getPath().getName()) for s in files.listStatus(path)]
+    return sorted((dt.date.fromisoformat(f[1]) for f in folders if f), reverse=True)
+
+
 def read_catalog_table(spark: SparkSession, qualified_name: str, name: str) -> DataFrame:
     """Read a catalog table and project it onto the declared columns of ``name``."""
     schema = SCHEMAS[name]

@@ -21,6 +21,8 @@ those dates are read back from the counts table.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,7 +102,7 @@ class ListingStreamTables:
 
     @property
     def counts(self) -> VersionedTable:
-        return VersionedTable(f"{self.root}/store_day_counts", STORE_DAY_COUNTS, STORE_DAY)
+        return VersionedTable(f"{self.root}/store_day_counts", STORE_DAY_COUNTS, STORE_DAY, ["report_date"])
 
     @property
     def void_alerts(self) -> VersionedTable:
@@ -122,7 +124,11 @@ def _reevaluate_void_alerts(tables: ListingStreamTables, changed: DataFrame, bat
     affected = stores.select(F.col("report_date").alias("d"), "region", "online_store").union(
         stores.select(F.date_add("report_date", 1).alias("d"), "region", "online_store")
     ).distinct()
-    counts = drop_null_keys(tables.counts.current(spark), ["region", "online_store"])
+    # At most one value for each calendar day comes to the driver.
+    days = [r.report_date for r in stores.select("report_date").distinct().collect() if r.report_date]
+    near = sorted({day + dt.timedelta(days=n) for day in days for n in (-1, 0, 1)})
+    counts = tables.counts.current(spark).where(F.col("report_date").isin(near))
+    counts = drop_null_keys(counts, ["region", "online_store"])
     today = counts.select(
         F.col("report_date").alias("d"), "region", "online_store", F.col("n_void").alias("tday")
     )
@@ -145,21 +151,21 @@ def _reevaluate_void_alerts(tables: ListingStreamTables, changed: DataFrame, bat
     tables.void_alerts.write_batch(evaluated, batch_id)
 
 
-def start_listing_stream(
-    spark: SparkSession,
-    source: str,
-    root: str,
-    files_per_batch: int | None = 1,
-    available_now: bool = True,
-) -> list[StreamingQuery]:
-    """Start the store-day counts (with void alerts) and unknown-count streams from ``source`` into ``root``.
+def _start(
+    counts: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    writer = counts.writeStream.outputMode("update").foreachBatch(on_batch)
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
-    With ``available_now`` the queries process every file present and stop;
-    otherwise they keep running and pick up new files as they land.
-    """
+
+def start_count_stream(
+    spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1, available_now: bool = True
+) -> StreamingQuery:
+    """Start the store-day counts, with void alerts, from ``source`` into ``root``."""
     tables = ListingStreamTables(root)
-    for t in (tables.counts, tables.void_alerts, tables.unknown):
-        t.create(spark)
+    tables.counts.create(spark)
+    tables.void_alerts.create(spark)
 
     def on_counts(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds two writes; keep it rather than re-running the micro-batch plan.
@@ -170,28 +176,29 @@ def start_listing_stream(
         finally:
             batch.unpersist()
 
-    def on_unknown(batch: DataFrame, batch_id: int) -> None:
-        tables.unknown.write_batch(batch, batch_id)
+    counts = store_day_counts(read_listing_stream(spark, source, files_per_batch))
+    return _start(counts, on_counts, f"{tables.checkpoints}/store_day_counts", available_now)
 
-    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    rows = read_listing_stream(spark, source, files_per_batch)
-    counts_query = (
-        store_day_counts(rows)
-        .writeStream.outputMode("update")
-        .foreachBatch(on_counts)
-        .option("checkpointLocation", f"{tables.checkpoints}/store_day_counts")
-        .trigger(**trigger)
-        .start()
-    )
-    unknown_query = (
-        unknown_counts(read_listing_stream(spark, source, files_per_batch))
-        .writeStream.outputMode("update")
-        .foreachBatch(on_unknown)
-        .option("checkpointLocation", f"{tables.checkpoints}/unknown_counts")
-        .trigger(**trigger)
-        .start()
-    )
-    return [counts_query, unknown_query]
+
+def start_unknown_stream(
+    spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1, available_now: bool = True
+) -> StreamingQuery:
+    """Start the counts of listings in the 'unknown' state from ``source`` into ``root``."""
+    tables = ListingStreamTables(root)
+    tables.unknown.create(spark)
+    counts = unknown_counts(read_listing_stream(spark, source, files_per_batch))
+    return _start(counts, tables.unknown.write_batch, f"{tables.checkpoints}/unknown_counts", available_now)
+
+
+def start_listing_stream(
+    spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1, available_now: bool = True
+) -> list[StreamingQuery]:
+    """Start both streams from ``source`` into ``root``.
+
+    With ``available_now`` the queries process every file present and stop;
+    otherwise they keep running and pick up new files as they land.
+    """
+    return [start(spark, source, root, files_per_batch, available_now) for start in (start_count_stream, start_unknown_stream)]
 
 
 def run_listing_stream(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1) -> None:
@@ -213,7 +220,7 @@ def unknown_alerts(spark: SparkSession, root: str) -> DataFrame:
 def void_spike_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Current void spike alerts: dates from the second-earliest loaded date to the latest."""
     tables = ListingStreamTables(root)
-    first, last = history_bounds(tables.counts.current(spark))
+    first, last = history_bounds(tables.counts.versions(spark))
     alerts = tables.void_alerts.current(spark).where(F.col("fires"))
     if first is None:
         alerts = alerts.where(F.lit(False))

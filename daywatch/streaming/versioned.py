@@ -22,11 +22,15 @@ BATCH_COL = "_batch"
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Keyed table at ``path`` with ``schema`` (keys first, then values)."""
+    """Keyed table at ``path`` with ``schema`` (keys first, then values).
+
+    A filter on ``folders``, some of the keys, opens only the files it needs.
+    """
 
     path: str
     schema: T.StructType
     keys: Sequence[str]
+    folders: Sequence[str] = ()
 
     @property
     def values(self) -> list[str]:
@@ -40,7 +44,7 @@ class VersionedTable:
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COL)
+            .partitionBy(BATCH_COL, *self.folders)
             .parquet(self.path)
         )
 
