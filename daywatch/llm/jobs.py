@@ -40,7 +40,9 @@ def good_labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def trusted_documents(spark: SparkSession, base: str, docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", "text").join(good_labels(spark, base).where("label = 1"), "doc_id", "left_semi")
+    """Documents labelled good. The labels grow with the documents, so both are dealt out by id, texts unsorted."""
+    good = good_labels(spark, base).where("label = 1").hint("shuffle_hash")
+    return docs.select("doc_id", "text").join(good, "doc_id", "left_semi")
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
