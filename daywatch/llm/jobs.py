@@ -48,8 +48,7 @@ def trusted_documents(spark: SparkSession, base: str, docs: DataFrame) -> DataFr
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Probability that each document is good, from its words and from its source and language section."""
     docs = read(spark, base, "documents")
-    labelled = docs.select("doc_id", "text").join(good_labels(spark, base), "doc_id")
-    return quality_classifier.classify_quality(docs, labelled, F.col("source"), F.col("lang"))
+    return quality_classifier.classify_quality(docs, good_labels(spark, base), F.col("source"), F.col("lang"))
 
 
 def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:

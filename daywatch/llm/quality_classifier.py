@@ -67,12 +67,13 @@ def find_features(texts: Texts) -> Features:
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Logistic regression over the words that a text has and over its shape."""
+    """Logistic regression over the words that a text has and over its shape; ``prior`` is the share of good texts in training."""
 
     words: np.ndarray
     shape: np.ndarray
     center: np.ndarray
     scale: np.ndarray
+    prior: float
 
     def shape_inputs(self, shape: np.ndarray) -> np.ndarray:
         near = np.clip((shape - self.center) / self.scale, -6, 6)
@@ -85,7 +86,8 @@ class TextClassifier:
 def train(x: Features, labels: np.ndarray, passes: int = PASSES, min_share: float = MIN_SHARE) -> TextClassifier:
     """Fit by small gradient steps scaled by each weight's past gradients, in a fixed order."""
     n_shape = 2 * x.shape.shape[1] + 1
-    model = TextClassifier(np.zeros(1 << BUCKET_BITS), np.zeros(n_shape), x.shape.mean(0), x.shape.std(0) + 1e-9)
+    center, scale, prior = x.shape.mean(0), x.shape.std(0) + 1e-9, float(labels.mean())
+    model = TextClassifier(np.zeros(1 << BUCKET_BITS), np.zeros(n_shape), center, scale, prior)
     inputs = model.shape_inputs(x.shape)
     starts = np.cumsum(x.sizes) - x.sizes
     common = np.bincount(x.buckets, minlength=len(model.words)) >= max(2, min_share * len(labels))
@@ -104,14 +106,19 @@ def train(x: Features, labels: np.ndarray, passes: int = PASSES, min_share: floa
             slope = inputs[some].T @ error + 1e-4 * shape
             past_shape += slope * slope
             shape = shape - 0.3 * slope / np.sqrt(past_shape)
-    return TextClassifier(words, shape, model.center, model.scale)
+    return TextClassifier(words, shape, center, scale, prior)
 
 
-def fit_classifier(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> TextClassifier:
-    """A classifier of ``labelled(doc_id, text, label)``; ``doc_id`` picks the rows if there are more than ``max_rows``."""
-    rows = labelled.count()
+def fit_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> TextClassifier | None:
+    """A classifier of the documents in ``labels(doc_id, label)``; none unless documents of both labels are there.
+
+    If there are more than ``max_rows`` labels, a hash of the ids picks about
+    so many, before any text is read; that bounds what is broadcast.
+    """
+    rows = labels.count()
     if rows > max_rows:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(max_rows / rows * 1_000_000))
+        labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(max_rows / rows * 1_000_000))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(labels.select("doc_id", "label")), "doc_id")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,9 +132,12 @@ def fit_classifier(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> TextCl
 
     rows = labelled.select("text", F.col("label").cast("double")).mapInArrow(features, "b binary, s array<double>, y double")
     got = rows.toArrow()
+    found = got["y"].to_numpy()
+    if not 0 < found.sum() < len(found):
+        return None
     parts = [np.frombuffer(b, dtype=np.int32) for b in got["b"].to_pylist()]
     sizes = np.array([len(part) for part in parts])
-    return train(Features(np.concatenate(parts), sizes, np.array(got["s"].to_pylist())), got["y"].to_numpy())
+    return train(Features(np.concatenate(parts), sizes, np.array(got["s"].to_pylist())), found)
 
 
 def text_log_odds(text: Column, classifier: TextClassifier) -> Column:
@@ -180,23 +190,21 @@ def site_shares(scored: DataFrame) -> DataFrame:
 
 
 def classify_quality(
-    docs: DataFrame, labelled: DataFrame, host: Column, path: Column, keep_from: float = KEEP_FROM
+    docs: DataFrame, labels: DataFrame, host: Column, path: Column, keep_from: float = KEEP_FROM
 ) -> DataFrame:
     """``doc_id, text_score, site_share, quality, kept`` for each row of ``docs(doc_id, text, ...)``.
 
-    ``labelled`` has ``doc_id, text, label`` with 1 for wanted documents.
+    ``labels`` has one row ``doc_id, label`` per labelled document, 1 for wanted ones.
     ``text_score`` is the classifier's log-odds shift, ``site_share`` the share
     of good documents expected of the site without the document itself, and
     ``quality`` the probability from both. Null texts count as empty; rows
     without a host or path share the empty one. Without labels of both kinds
     the text says nothing and every document is kept.
     """
-    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     sites = [F.coalesce(host, F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path")]
     prior, odds = 0.5, F.lit(0.0)
-    if counts.get(0) and counts.get(1):
-        prior = counts[1] / (counts[0] + counts[1])
-        odds = text_log_odds(F.col("text"), fit_classifier(labelled))
+    if classifier := fit_classifier(docs, labels):
+        prior, odds = classifier.prior, text_log_odds(F.col("text"), classifier)
     scored = docs.select("doc_id", *sites, odds.alias("odds"))
     scored = scored.withColumn("p", 1 / (1 + F.exp(-F.greatest(F.least("odds", F.lit(20.0)), F.lit(-20.0)))))
     scored = materialize(scored, "text-scores")
