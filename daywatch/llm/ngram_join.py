@@ -32,7 +32,7 @@ from daywatch.sources.paths import materialize, write_scratch
 GRAM_WORDS = 4
 # Least similarity in percent.
 SIMILARITY = 85
-# N-grams that the first look takes beyond those needed to find one in common, in percent of a set.
+# N-grams that linked sets have in common at the first look, in percent of a set; one at least.
 EXTRA = 5
 
 
@@ -77,13 +77,12 @@ def _candidates(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     sets, the lowest ``n - shared + k`` hashes have ``k`` in common.
     """
     grams = docs.select("doc_id", gram_sets(F.col("text")).alias("grams"))
-    extra = F.floor(F.col("n") * EXTRA / 100)
+    extra = F.greatest(F.floor(F.col("n") * EXTRA / 100), F.lit(1))
     lowest = F.slice("grams", 1, (F.col("n") - _least_shared(F.col("n"), percent) + extra).cast("int"))
     members = grams.select("doc_id", F.size("grams").alias("n"), F.xxhash64("grams").alias("key"), "grams")
     wide, remove = write_scratch(members.select("doc_id", "n", "key", lowest.alias("lowest")), "gram-sets")
 
-    single = wide.where(_least_shared(F.col("n"), percent) < F.col("n")).dropDuplicates(["key"])
-    rows = single.select("key", "n", F.explode("lowest").alias("gram")).withColumn("holders", _holders())
+    rows = wide.dropDuplicates(["key"]).select("key", "n", F.explode("lowest").alias("gram")).withColumn("holders", _holders())
     shared = rows.where("holders > 1").groupBy("key", "n").agg(F.count("*").alias("known"))
     common = F.floor(_least_shared(F.col("n"), percent) * EXTRA / 100)
     open_keys = shared.where(F.col("known") >= F.greatest(common, F.lit(1))).select("key")
