@@ -28,8 +28,8 @@ def reject_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return ngram_join.keep_one_of_each(_packed(docs)).select("document.*")
+    """One document of each group of near copies: texts that share four fifths of their five-word runs."""
+    return ngram_join.keep_one_of_each(_packed(docs), percent=80, words=5).select("document.*")
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -70,13 +70,13 @@ def _holders() -> Column:
     return F.count("*").over(Window.partitionBy("gram"))
 
 
-def _candidates(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+def _candidates(docs: DataFrame, percent: int, words: int) -> tuple[DataFrame, DataFrame]:
     """Members ``doc_id, n, key`` of every document, and sets ``key, n, grams`` that may have a link.
 
     The first look takes only the lowest hashes of each set: of two linked
     sets, the lowest ``n - shared + k`` hashes have ``k`` in common.
     """
-    grams = docs.select("doc_id", gram_sets(F.col("text")).alias("grams"))
+    grams = docs.select("doc_id", gram_sets(F.col("text"), words).alias("grams"))
     extra = F.greatest(F.floor(F.col("n") * EXTRA / 100), F.lit(1))
     lowest = F.slice("grams", 1, (F.col("n") - _least_shared(F.col("n"), percent) + extra).cast("int"))
     members = grams.select("doc_id", F.size("grams").alias("n"), F.xxhash64("grams").alias("key"), "grams")
@@ -93,7 +93,7 @@ def _candidates(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
 
     # Written first, so that only these texts are turned into sets, after the join.
     texts = materialize(docs.select("doc_id", "text").join(first, "doc_id").select("key", "text"), "open-texts")
-    sets = texts.select("key", gram_sets(F.col("text")).alias("grams")).where(F.xxhash64("grams") == F.col("key")).dropDuplicates(["key"])
+    sets = texts.select("key", gram_sets(F.col("text"), words).alias("grams")).where(F.xxhash64("grams") == F.col("key")).dropDuplicates(["key"])
     return members, materialize(sets.select("key", F.size("grams").alias("n"), "grams"), "open-sets")
 
 
@@ -142,23 +142,23 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
     return linked_groups(links.unionByName(more), "key", "other")
 
 
-def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+def _grouped(docs: DataFrame, percent: int, words: int) -> DataFrame:
     """``doc_id, n, key, group`` for each row of ``docs``; equal sets have one key and near copies one group."""
-    members, sets = _candidates(docs, percent)
+    members, sets = _candidates(docs, percent, words)
     joined = members.join(link_sets(sets, percent), "key", "left")
     return materialize(joined.select("doc_id", "n", "key", F.coalesce("group", "key").alias("group")), "grouped")
 
 
-def group_near_copies(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
+def group_near_copies(docs: DataFrame, percent: int = SIMILARITY, words: int = GRAM_WORDS) -> DataFrame:
     """``doc_id, n_grams, component_id`` for each row of ``docs(doc_id, text)``.
 
-    Documents are linked when their sets of four-word runs, without regard to
-    the case of A-Z, have a Jaccard similarity of at least ``percent``. The
+    Documents are linked when their sets of runs of ``words`` words, without regard
+    to the case of A-Z, have a Jaccard similarity of at least ``percent``. The
     component is the smallest doc_id reachable over links. Documents without
     words are linked with nothing, themselves repeated included. Sets are told
     apart by 64-bit hashes.
     """
-    grouped = _grouped(docs, percent)
+    grouped = _grouped(docs, percent, words)
     smallest = grouped.where("n > 0").groupBy("group").agg(F.min("doc_id").alias("first"))
     component = F.when(F.col("n") > 0, F.col("first")).otherwise(F.col("doc_id"))
     return grouped.join(smallest, "group", "left").select(
@@ -166,13 +166,13 @@ def group_near_copies(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     )
 
 
-def keep_one_of_each(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, percent: int = SIMILARITY, words: int = GRAM_WORDS) -> DataFrame:
     """``docs`` with one row of each group of near copies, that of the smallest doc_id; rows without words all stay."""
     with_words = F.coalesce(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False))
     place = F.min(F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), "key"))
-    chosen = _grouped(docs.select("doc_id", "text"), percent).where("n > 0").groupBy("group").agg(place.alias("row"))
+    chosen = _grouped(docs.select("doc_id", "text"), percent, words).where("n > 0").groupBy("group").agg(place.alias("row"))
     chosen = chosen.select(F.xxhash64("row.doc_id", "row.key").alias("_row"))
-    key = F.xxhash64(gram_sets(F.col("text")))
+    key = F.xxhash64(gram_sets(F.col("text"), words))
     rows = docs.where(with_words).withColumn("_key", key)
     rows = rows.withColumn("_row", F.xxhash64(F.coalesce("doc_id", F.lit((1 << 63) - 1)), "_key"))
     kept = rows.join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row", "_key")
