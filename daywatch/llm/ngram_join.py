@@ -92,7 +92,11 @@ def _candidates(docs: DataFrame, percent: int, words: int) -> tuple[DataFrame, D
     first = members.groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(open_keys, "key")
 
     # Written first, so that only these texts are turned into sets, after the join.
-    texts = materialize(docs.select("doc_id", "text").join(first, "doc_id").select("key", "text"), "open-texts")
+    # Rows without a doc_id are found by their set; a set that also has a row with one is not looked for among them.
+    texts = docs.select("doc_id", "text").join(first, "doc_id").select("key", "text")
+    unnamed = docs.where("doc_id is null").select(F.xxhash64(gram_sets(F.col("text"), words)).alias("key"), "text")
+    unnamed = unnamed.join(first.where("doc_id is null").select("key"), "key").dropDuplicates(["key"])
+    texts = materialize(texts.unionByName(unnamed), "open-texts")
     sets = texts.select("key", gram_sets(F.col("text"), words).alias("grams")).where(F.xxhash64("grams") == F.col("key")).dropDuplicates(["key"])
     return members, materialize(sets.select("key", F.size("grams").alias("n"), "grams"), "open-sets")
 
