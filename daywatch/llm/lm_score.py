@@ -7,6 +7,10 @@ as new bytes were there, and is predicted from the context one byte shorter,
 without the bytes that the longer one has already ruled out. The score is the
 log10 probability of all bytes of a text and of its end.
 
+The trie is a table. It is sent to the tasks in blocks of bounded size, each
+with all that a range of contexts needs; with more than one block the texts
+are passed over once for each.
+
 A plain word-frequency score stands beside it. Frequent words are counted in
 the pass over the texts, all others meet their counts in a join.
 """
@@ -14,19 +18,18 @@ the pass over the texts, all others meet their counts in a join.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daywatch.llm.words import SPACED, Texts, as_list_array, find_words, text_slices
 from daywatch.sources.paths import materialize
 
 ORDER = 5
-# Byte runs that each task holds in memory, at about 100 bytes each. Contexts are made shorter until the runs fit.
-MAX_RUNS = 3_000_000
+# Byte runs of all lengths sent to the tasks at a time, at about 30 bytes each in every Python process.
+BLOCK_RUNS = 4_000_000
 # Words counted in the pass over the texts.
 FREQUENT_WORDS = 200_000
 # Stands before and after every text; no UTF-8 text contains this byte.
@@ -63,36 +66,32 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return place, keys[place] == wanted if len(keys) else np.zeros(len(wanted), dtype=bool)
 
 
+def context_place(grams: np.ndarray, order: int) -> np.ndarray:
+    """The ``order`` bytes before the last one of each packed run, nearest first, as a number."""
+    place = np.zeros(len(grams), dtype=np.int64)
+    for i in range(1, order + 1):
+        place = (place << 8) | ((grams >> np.uint64(8 * i)) & np.uint64(0xFF)).astype(np.int64)
+    return place
+
+
 class ByteModel:
-    """The trie of byte contexts, from counts of packed runs of ``order + 1`` bytes.
+    """A block of the trie of byte contexts: all that predicts bytes after contexts from place ``first`` up to ``end``.
 
     Level by level it keeps the runs seen, each with the probability of its
     last byte after the others, and the contexts seen, each with the factor
     that an escape puts on the next shorter context.
     """
 
-    def __init__(self, order: int, grams: np.ndarray, counts: np.ndarray):
-        self.order, self.grams, self.counts = order, grams, counts
-
-    @cached_property
-    def levels(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        levels = []
-        for order in range(self.order + 1):
-            last = self.grams & np.uint64((1 << (8 * (order + 1))) - 1)
-            by_run = np.argsort(last, kind="stable")
-            runs, counts = _grouped(last[by_run], self.counts[by_run].astype(np.float64))
-            owner = runs >> np.uint64(8)
-            contexts, total = _grouped(owner, counts)
-            _, kinds = _grouped(owner, np.ones(len(runs)))
-            if order:
-                below = levels[-1]
-                _, ruled_out = _grouped(owner, below[1][_find(below[0], runs & np.uint64((1 << (8 * order)) - 1))[0]])
-            else:
-                ruled_out = kinds / 256
-            chance = counts / np.repeat(total + kinds, kinds.astype(np.int64))
-            escape = kinds / (total + kinds) / np.maximum(1 - ruled_out, 1e-9)
-            levels.append((runs, chance, contexts, escape))
-        return levels
+    def __init__(self, order: int, rows: pa.Table, first: int, end: int):
+        self.order, self.first, self.end = order, first, end
+        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
+        level = rows["level"].to_numpy()
+        runs, chance, escape = rows["run"].to_numpy().astype(np.uint64), rows["chance"].to_numpy(), rows["escape"].to_numpy()
+        for i in range(order + 1):
+            mine = np.flatnonzero(level == i)
+            mine = mine[np.argsort(runs[mine])]
+            contexts, at = np.unique(runs[mine] >> np.uint64(8), return_index=True)
+            self.levels.append((runs[mine], chance[mine], contexts, escape[mine][at]))
 
     def chances(self, grams: np.ndarray) -> np.ndarray:
         """Probability of the last byte of each packed run after the bytes before it."""
@@ -109,14 +108,19 @@ class ByteModel:
         return out
 
     def log10(self, texts: Texts) -> np.ndarray:
-        """Log10 probability of each text."""
+        """Log10 probability of those bytes of each text that this block predicts."""
         grams, starts = byte_grams(texts, self.order)
+        rows = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(starts))
+        if self.first > 0 or self.end < 1 << (8 * self.order):
+            place = context_place(grams, self.order)
+            mine = (place >= self.first) & (place < self.end)
+            grams, rows = grams[mine], rows[mine]
         # Sorted by run and text, equal runs of a text are counted together and each run is looked up once.
         row_bits = np.uint64(16)
-        keys = np.sort((grams << row_bits) | np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(starts)))
+        keys = np.sort((grams << row_bits) | rows)
         keys, times = _grouped(keys, np.ones(len(keys)))
         runs = keys >> row_bits
-        fresh = np.append(True, runs[1:] != runs[:-1])
+        fresh = np.append(True, runs[1:] != runs[:-1])[: len(runs)]
         logs = np.log10(self.chances(runs[fresh]))[np.cumsum(fresh) - 1]
         return np.bincount((keys & np.uint64(0xFFFF)).astype(np.int64), logs * times, len(texts))
 
@@ -134,14 +138,65 @@ def _sum_per_task(docs: DataFrame, keys_of) -> DataFrame:
     return docs.select("text").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def fit_bytes(training: DataFrame, order: int = ORDER, max_runs: int = MAX_RUNS) -> ByteModel:
-    """The byte model of all texts in ``training``, with the longest contexts up to ``order`` that fit in memory."""
+def byte_trie(training: DataFrame, order: int = ORDER) -> DataFrame:
+    """``level, run, chance, escape, low, high``: each byte run seen in the texts, with up to ``order`` bytes of context.
+
+    ``chance`` is the probability of the last byte after the ``level`` bytes
+    before it, ``escape`` the factor that a byte never seen after them puts on
+    the shorter context. Longer contexts that end in these bytes have places
+    from ``low`` to ``high``.
+    """
     grams = materialize(_sum_per_task(training, lambda texts: byte_grams(texts, order)[0].astype(np.int64)), "byte-grams")
-    while order and grams.count() > max_runs:
-        order -= 1
-        grams = grams.groupBy(F.col("key").bitwiseAND((1 << (8 * (order + 1))) - 1).alias("key")).agg(F.sum("n").alias("n"))
-    got = grams.orderBy("key").toArrow()
-    return ByteModel(order, got["key"].to_numpy().astype(np.uint64), got["n"].to_numpy())
+    trie = below = None
+    for level in range(order + 1):
+        runs = grams.groupBy(F.col("key").bitwiseAND((1 << (8 * (level + 1))) - 1).alias("run")).agg(F.sum("n").alias("n"))
+        if below is None:
+            runs = runs.withColumn("shorter", F.lit(1 / 256))
+        else:
+            shorter = below.select(F.col("run").alias("end"), F.col("chance").alias("shorter"))
+            runs = runs.withColumn("end", F.col("run").bitwiseAND((1 << (8 * level)) - 1)).join(shorter, "end")
+        # In a fixed order, so that sums are the same each time.
+        same = Window.partitionBy(F.shiftright("run", 8)).orderBy("run").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        runs = runs.select("run", "n", F.sum("n").over(same).alias("total"), F.count("*").over(same).alias("kinds"), F.sum("shorter").over(same).alias("ruled_out"))
+        low = F.lit(0).cast("long")
+        for i in range(1, level + 1):
+            low = low.bitwiseOR(F.shiftleft(F.shiftright("run", 8 * i).bitwiseAND(0xFF), 8 * (order - i)))
+        seen = F.col("total") + F.col("kinds")
+        below = materialize(
+            runs.select(
+                F.lit(level).alias("level"),
+                "run",
+                (F.col("n") / seen).alias("chance"),
+                (F.col("kinds") / seen / F.greatest(1 - F.col("ruled_out"), F.lit(1e-9))).alias("escape"),
+                low.alias("low"),
+                (low + ((1 << (8 * (order - level))) - 1)).alias("high"),
+            ),
+            "byte-runs",
+        )
+        trie = below if trie is None else trie.unionByName(below)
+    return trie
+
+
+def trie_blocks(trie: DataFrame, order: int = ORDER, block_runs: int = BLOCK_RUNS) -> list[tuple[int, int]]:
+    """Ranges of context places, from the first up to the second, that need about ``block_runs`` rows of the trie each."""
+    blocks = max(1, -(-trie.count() // block_runs))
+    cuts: list[int] = []
+    if blocks > 1:
+        shares = [i / blocks for i in range(1, blocks)]
+        cuts = trie.agg(F.percentile_approx("low", shares, max(10_000, 20 * blocks)).alias("cuts")).first().cuts
+    edges = [0, *sorted(set(cuts) - {0}), 1 << (8 * order)]
+    return list(zip(edges[:-1], edges[1:]))
+
+
+def read_block(trie: DataFrame, first: int, end: int, order: int = ORDER) -> ByteModel:
+    """The model of all contexts with places from ``first`` up to ``end``."""
+    rows = trie.where((F.col("low") < end) & (F.col("high") >= first)).select("level", "run", "chance", "escape")
+    return ByteModel(order, rows.toArrow(), first, end)
+
+
+def fit_bytes(training: DataFrame, order: int = ORDER) -> ByteModel:
+    """The byte model of all texts in ``training`` as one block, for texts whose trie fits in memory."""
+    return read_block(byte_trie(training, order), 0, 1 << (8 * order), order)
 
 
 _SCORES = pa.struct(
@@ -155,7 +210,7 @@ _SCORES = pa.struct(
 )
 
 
-def score_documents(docs: DataFrame, training: Column) -> DataFrame:
+def score_documents(docs: DataFrame, training: Column, block_runs: int = BLOCK_RUNS) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for each row of ``docs(doc_id, text)``.
 
     ``training`` marks the rows to learn from. ``score`` is the byte model's
@@ -173,7 +228,14 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     tokens, kinds = totals.n + ends, totals.kinds + (ends > 0)
     frequent = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow().sort_by("key")
     known = (frequent["key"].to_numpy(), frequent["n"].to_numpy())
-    model = docs.sparkSession.sparkContext.broadcast((fit_bytes(learnt), *known))
+    trie = byte_trie(learnt)
+    first, *others = trie_blocks(trie, block_runs=block_runs)
+    docs = docs.withColumn("row", F.monotonically_increasing_id())
+    if others:
+        # Written, so that a row keeps its number in every pass.
+        docs = materialize(docs, "numbered-texts")
+    send = docs.sparkSession.sparkContext.broadcast
+    model = send((read_block(trie, *first), *known))
 
     @F.arrow_udf(_SCORES_TYPE)
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -181,8 +243,16 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
             for texts in text_slices(batch):
                 yield _score(texts, ends, *model.value)
 
-    scored = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "training", score("text").alias("s"))
+    scored = docs.select("row", "doc_id", "training", score("text").alias("s"))
     scored = materialize(scored.select("row", "doc_id", "training", "s.*"), "byte-scores")
+    model.unpersist()
+    parts = scored.select("row", "score")
+    for block in others:
+        model = send(read_block(trie, *block))
+        parts = parts.unionByName(materialize(docs.select("row", _block_score(model)("text").alias("score")), "byte-scores"))
+        model.unpersist()
+    if others:
+        scored = scored.drop("score").join(parts.groupBy("row").agg(F.sum("score").alias("score")), "row")
     rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key")
     rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log"))
     scale = F.log10(F.lit(float(tokens + kinds + 1)))
@@ -197,6 +267,16 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     )
 
 
+def _block_score(model):
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for texts in text_slices(batch):
+                yield pa.array(model.value.log10(texts))
+
+    return score
+
+
 _SCORES_TYPE = "struct<n_tokens:bigint,n_frequent:bigint,frequent_log:double,score:double,rare:array<bigint>>"
 
 
