@@ -4,7 +4,9 @@ Three formats are found by pattern: values assigned to a credential name,
 access key ids and long hexadecimal strings. Further values that stand in a
 credential context count as secrets when guessing them is costly: the value is
 split into dictionary words, dates, repeats, keyboard walks and brute-force
-characters so that the sum of the parts' costs is smallest.
+characters so that the sum of the parts' costs is smallest. The dictionary is
+learnt from the texts themselves, so that ordinary words after "the token is"
+are no secrets.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -49,6 +52,11 @@ COMMON_WORDS = (
     "spring", "autumn", "sunshine", "princess", "football", "baseball", "shadow", "super", "magic", "freedom",
     "your", "my", "the", "none", "null", "true", "false", "here", "required", "string",
 )
+# Words learnt from the texts: the most used ones up to this number (a few MB in every Python process), each in at
+# least so many texts and of so many letters.
+LEARNT_WORDS = 50_000
+LEARNT_FROM = 3
+LEARNT_LETTERS = (3, 30)
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
 _REPEAT = re.compile(r"(.{1,8}?)\1+", re.DOTALL)
@@ -57,20 +65,29 @@ _NEIGHBOURS = {pair for row in KEY_ROWS for a, b in zip(row, row[1:]) for pair i
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int>>"
 
 
+class Dictionary:
+    """The rank of each word by use, from words ordered by use."""
+
+    def __init__(self, words: Sequence[str]):
+        self.ranks = {word: rank for rank, word in reversed(list(enumerate(words, 1)))}
+        self.longest = max(map(len, self.ranks), default=0)
+
+
+_COMMON = Dictionary(COMMON_WORDS)
+
+
 def _brute_force(char: str) -> float:
     """Guesses for one character of its class, as a power of ten."""
     return math.log10(10 if char.isdigit() else 26 if char.isascii() and char.isalpha() else 33 if char.isascii() else 100)
 
 
-def guess_cost(value: str, words: Sequence[str] = COMMON_WORDS) -> float:
+def guess_cost(value: str, words: Dictionary = _COMMON) -> float:
     """Power of ten of the guesses that the cheapest split of ``value`` needs; 0 for an empty value.
 
-    ``words`` is a dictionary ordered by use: a word costs its rank, once more
-    the choice of capitals. Time grows with the length of the value, not with
+    A word of the dictionary costs its rank, once more the choice of capitals. Time grows with the length of the value, not with
     its square, for words and repeated blocks of bounded length.
     """
-    ranks = {word: rank for rank, word in reversed(list(enumerate(words, 1)))}
-    longest = max(map(len, ranks), default=0)
+    ranks, longest = words.ranks, words.longest
     lower = value.lower() if len(value.lower()) == len(value) else value
     best = [0.0] + [math.inf] * len(value)
     run_until = 0
@@ -97,7 +114,7 @@ def guess_cost(value: str, words: Sequence[str] = COMMON_WORDS) -> float:
     return best[-1]
 
 
-def find_spans(text: str, words: Sequence[str] = COMMON_WORDS, min_cost: float = GUESS_COST) -> list[tuple[str, int, int]]:
+def find_spans(text: str, words: Dictionary = _COMMON, min_cost: float = GUESS_COST) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret of one text, in code points, by start and then kind.
 
     The pattern kinds cover the whole match, credential name included. A
@@ -125,7 +142,7 @@ _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int3
 
 def secret_spans(text: Column, words: Sequence[str] = COMMON_WORDS, min_cost: float = GUESS_COST) -> Column:
     """Secrets of a text column as an array of ``(kind, start, end)``; none for a null or empty text."""
-    words = tuple(words)
+    known = Dictionary(words)
 
     @F.arrow_udf(SPANS_TYPE)
     def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -133,12 +150,34 @@ def secret_spans(text: Column, words: Sequence[str] = COMMON_WORDS, min_cost: fl
             found = []
             for value in batch:
                 text = value.as_py() or ""
-                found.append([{"kind": k, "start": a, "end": b} for k, a, b in find_spans(text, words, min_cost)])
+                found.append([{"kind": k, "start": a, "end": b} for k, a, b in find_spans(text, known, min_cost)])
             yield pa.array(found, type=pa.list_(_SPAN))
 
     return spans(text)
 
 
+def frequent_words(docs: DataFrame, text: str = "text") -> list[str]:
+    """The words that most texts use, in lower case; values in a credential context don't count."""
+    shortest, longest = LEARNT_LETTERS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: Counter[str] = Counter()
+            for value in batch.column(0):
+                lower = (value.as_py() or "").lower()
+                if any(cue in lower for cue in CUES):
+                    lower = CONTEXT.sub(" ", lower)
+                words = {word.strip(".,;:!?()\"'") for word in set(lower.split())}
+                found.update(word for word in words if shortest <= len(word) <= longest and word.isalpha())
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+
+    words = docs.select(text).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return [r.word for r in words.where(F.col("n") >= LEARNT_FROM).orderBy(F.desc("n"), "word").limit(LEARNT_WORDS).collect()]
+
+
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with a column ``spans`` of secrets (an own column of that name is replaced)."""
-    return docs.withColumn("spans", secret_spans(F.col(text)))
+    """``docs`` with a column ``spans`` of secrets (an own column of that name is replaced).
+
+    The texts are read twice: first to learn which words are in common use.
+    """
+    return docs.withColumn("spans", secret_spans(F.col(text), (*COMMON_WORDS, *frequent_words(docs, text))))
