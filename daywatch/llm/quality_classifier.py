@@ -24,9 +24,12 @@ from daywatch.sources.paths import materialize
 BUCKET_BITS = 18
 # The classifier is fitted on at most about this many labelled documents, chosen by a hash of their id.
 TRAINING_ROWS = 10_000
-PASSES = 12
-# Words in a smaller share of the training documents are left out.
-MIN_SHARE = 0.015
+PASSES = 24
+# Words in fewer training documents are left out.
+MIN_DOCUMENTS = 5
+# Pull of each word's weight toward none, set against all training documents together: with more of them, a word's
+# evidence grows and the pull does not.
+PENALTY = 3.0
 KEEP_FROM = 0.5
 # Kinds of characters whose share of a text tells its shape: capitals, digits, symbols, punctuation, line ends.
 _SHAPES = [byte_table(m) for m in ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "#*$%&|<>", ".,;:!?", "\n")]
@@ -83,14 +86,14 @@ class TextClassifier:
         return np.bincount(x.rows(), self.words[x.buckets], len(x.sizes)) + self.shape_inputs(x.shape) @ self.shape
 
 
-def train(x: Features, labels: np.ndarray, passes: int = PASSES, min_share: float = MIN_SHARE) -> TextClassifier:
+def train(x: Features, labels: np.ndarray, passes: int = PASSES, min_documents: int = MIN_DOCUMENTS) -> TextClassifier:
     """Fit by small gradient steps scaled by each weight's past gradients, in a fixed order."""
     n_shape = 2 * x.shape.shape[1] + 1
     center, scale, prior = x.shape.mean(0), x.shape.std(0) + 1e-9, float(labels.mean())
     model = TextClassifier(np.zeros(1 << BUCKET_BITS), np.zeros(n_shape), center, scale, prior)
     inputs = model.shape_inputs(x.shape)
     starts = np.cumsum(x.sizes) - x.sizes
-    common = np.bincount(x.buckets, minlength=len(model.words)) >= max(2, min_share * len(labels))
+    common = np.bincount(x.buckets, minlength=len(model.words)) >= min_documents
     past, past_shape = np.full(len(model.words), 1e-6), np.full(n_shape, 1e-6)
     words, shape = model.words, model.shape
     random = np.random.RandomState(7)
@@ -100,7 +103,7 @@ def train(x: Features, labels: np.ndarray, passes: int = PASSES, min_share: floa
             rows = np.repeat(np.arange(len(some)), x.sizes[some])
             odds = np.bincount(rows, words[mine], len(some)) + inputs[some] @ shape
             error = (1 / (1 + np.exp(-odds)) - labels[some]) / len(some)
-            slope = np.bincount(mine, error[rows], len(words)) * common + 1e-3 * words
+            slope = np.bincount(mine, error[rows], len(words)) * common + PENALTY / len(labels) * words
             past += slope * slope
             words = words - 0.1 * slope / np.sqrt(past)
             slope = inputs[some].T @ error + 1e-4 * shape
