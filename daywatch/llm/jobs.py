@@ -12,7 +12,21 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daywatch.llm import bpe, chat, decontamination, lm_score, ngram_join, quality_classifier, quality_rules, secrets, sharding, url_filter
+from daywatch.llm import (
+    bpe,
+    chat,
+    decontamination,
+    lm_score,
+    ngram_join,
+    quality_classifier,
+    quality_rules,
+    ranked_search,
+    secrets,
+    sharding,
+    token_files,
+    url_filter,
+    whitening,
+)
 from daywatch.sources.paths import scratch_path
 from daywatch.sources.tables import table_path
 
@@ -155,3 +169,32 @@ def document_likelihood(spark: SparkSession, base: str) -> DataFrame:
     """How likely each text is under a byte model and under word frequencies; one document in seven is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return lm_score.score_documents(read(spark, base, "documents"), ~held_out)
+
+
+def token_index(spark: SparkSession, base: str) -> DataFrame:
+    """Write the token ids of all documents to compressed files and list, read back from them, where each document lies."""
+    path = posixpath.join(scratch_path(spark, "token-files"), "documents")
+    token_files.write_token_files(read(spark, base, "documents"), path, default_tokenizer())
+    blocks = token_files.read_blocks(spark, path)
+    found = token_files.documents(blocks).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return token_files.add_starts(found, blocks).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def best_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_search.search(read(spark, base, "documents"), read(spark, base, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The first four whitened coordinates of each embedding, one row for each."""
+    rows = whitening.whiten(read(spark, base, "embeddings").select("vec_id", "embedding"))
+    rows = rows.select("vec_id", "white.*", F.posexplode("white.whitened").alias("place", "value"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        F.expr("try_cast(deviation as bigint)").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.col("explained")[F.col("place")].alias("explained"),
+        "identity_error",
+    )
