@@ -30,6 +30,8 @@ from daywatch.sources.paths import materialize
 ORDER = 5
 # Byte runs of all lengths sent to the tasks at a time, at about 30 bytes each in every Python process.
 BLOCK_RUNS = 4_000_000
+# Distinct keys that a task holds while it counts, at 16 bytes each.
+HELD_KEYS = 2_000_000
 # Words counted in the pass over the texts.
 FREQUENT_WORDS = 200_000
 # Stands before and after every text; no UTF-8 text contains this byte.
@@ -125,15 +127,37 @@ class ByteModel:
         return np.bincount((keys & np.uint64(0xFFFF)).astype(np.int64), logs * times, len(texts))
 
 
-def _sum_per_task(docs: DataFrame, keys_of) -> DataFrame:
-    """``key, n``: how often each key occurs in all texts, counted in each task before the shuffle."""
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The sums of several sorted tables of distinct keys and their counts."""
+    keys, counts = (np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    return _grouped(keys[order], counts[order])
+
+
+def _sum_per_task(docs: DataFrame, keys_of, held_keys: int = HELD_KEYS) -> DataFrame:
+    """``key, n``: how often each key occurs in all texts, counted in each task before the shuffle.
+
+    A task hands its counts on whenever it holds ``held_keys`` of them, so its memory doesn't grow with its texts.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def hand_on() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(column) for column in held.pop()], ["key", "n"])
+
         for batch in batches:
-            for texts in text_slices(batch.column(0), 32 << 20):
+            for texts in text_slices(batch.column(0), 2 << 20):
                 keys = np.sort(keys_of(texts))
-                found, counts = _grouped(keys, np.ones(len(keys), dtype=np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["key", "n"])
+                held.append(_grouped(keys, np.ones(len(keys), dtype=np.int64)))
+                if sum(len(keys) for keys, _ in held) >= held_keys:
+                    held[:] = [_merged(held)]
+                    # Counts that have barely shrunk by merging won't shrink much further.
+                    if 2 * len(held[0][0]) >= held_keys:
+                        yield hand_on()
+        if held:
+            held[:] = [_merged(held)]
+            yield hand_on()
 
     return docs.select("text").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
