@@ -2,7 +2,7 @@
 
 Each job reads the tables it needs from ``base`` (one ``<name>.parquet`` file
 or folder per table, read with the declared schema, or ``catalog:<database>``
-for catalog tables) and returns the result of one query as a lazy DataFrame;
+or ``catalog:<histories>+<metadata>`` for catalog tables) and returns the result of one query as a lazy DataFrame;
 sink jobs write their tables and return what they wrote, read back.
 
 ``as_of`` defaults to the latest report date present in the history the job
@@ -21,8 +21,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daywatch.functions.dates import DateLike, to_date
-from daywatch.operators import rollup as rollup_ops
-from daywatch.plans import approx, catalog, checks, history, listings, models, owners, profiling, report
+from daywatch.plans import (
+    approx,
+    catalog,
+    checks,
+    history,
+    integrity,
+    listings,
+    models,
+    owners,
+    profiling,
+    recipients,
+    refresh,
+    repair,
+    report,
+    search,
+)
 from daywatch.sources import export, ingest
 from daywatch.sources.paths import default_output
 from daywatch.sources.tables import load_tables, partition_dates, read_table, table_path
@@ -45,7 +59,7 @@ def _as_of(spark: SparkSession, base: str, name: str, as_of: DateLike | None) ->
 
 
 def _output(spark: SparkSession, name: str, *inputs: str) -> str:
-    """Default output folder of a sink job; with a random part each run writes a table of its own, free of older rows."""
+    """Default output folder of a sink job, the same for the same inputs."""
     tag = hashlib.sha1("|".join(inputs).encode("utf-8")).hexdigest()[:10]
     return default_output(spark, f"{name}/{tag}")
 
@@ -234,6 +248,23 @@ def owner_customer_components(spark: SparkSession, base: str) -> DataFrame:
     return owners.owner_customer_components(tables.product_hist, tables.search_hist)
 
 
+def integrity_report(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per table and link whose customer, store or owner name doesn't exist."""
+    t = load_tables(spark, base)
+    return integrity.integrity_report({name: getattr(t, name) for name in integrity.LINKS}, t.customers, t.online_stores)
+
+
+def share_of_search(spark: SparkSession, base: str) -> DataFrame:
+    """Each customer's share of the products found per search term, store and day."""
+    return search.share_of_search(load_tables(spark, base).search_hist)
+
+
+def search_hits_without_listing(spark: SparkSession, base: str) -> DataFrame:
+    """Products that search shows on a day when the listing history lacks them or calls them void."""
+    t = load_tables(spark, base)
+    return search.search_hits_without_listing(t.search_hist, t.product_hist)
+
+
 # --- approximate ------------------------------------------------------------------------------
 
 
@@ -342,6 +373,28 @@ def late_row_effect(spark: SparkSession, base: str, as_of: DateLike | None = Non
     return report.late_row_effect(product_hist, t.search_hist, _as_of(spark, base, "product_hist", as_of), lateness_days)
 
 
+def exceptions_after_repair(spark: SparkSession, base: str, as_of: DateLike | None = None) -> DataFrame:
+    """Listing exceptions that are real, that only dirty rows cause, and that dirty rows hide."""
+    return repair.exceptions_after_repair(load_tables(spark, base).product_hist, _as_of(spark, base, "product_hist", as_of))
+
+
+def regional_daily_reports(spark: SparkSession, base: str, as_of: DateLike | None = None, out: str | None = None) -> DataFrame:
+    """Run the whole daily job and write one readable report for each region of the catalogue."""
+    t = load_tables(spark, base)
+    inputs = (t.product_hist, t.search_hist, t.products, t.online_stores, t.customers)
+    out = out or _output(spark, "regional_daily_reports", base)
+    return recipients.regional_daily_reports(*inputs, _as_of(spark, base, "product_hist", as_of), out)
+
+
+def due_customer_reports(spark: SparkSession, base: str, as_of: DateLike | None = None, out: str | None = None) -> DataFrame:
+    """Write the exceptions of the last day or week for each customer whose report is due."""
+    t = load_tables(spark, base)
+    out = out or _output(spark, "due_customer_reports", base)
+    return recipients.due_customer_reports(
+        t.product_hist, t.search_hist, t.customers_reports, _as_of(spark, base, "product_hist", as_of), out
+    )
+
+
 def exceptions_by_day(spark: SparkSession, base: str) -> DataFrame:
     """Exceptions per report date, region and check over the whole history."""
     t = load_tables(spark, base)
@@ -407,17 +460,27 @@ def daily_quality_backfill(
 
 def daily_listing_rollup(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Build the daily listing rollup, write it partitioned by report date, and read it back."""
-    product_hist = load_tables(spark, base).product_hist
-    out = out or _output(spark, "daily_listing_rollup", base, uuid.uuid4().hex)
-    (
-        rollup_ops.daily_listing_rollup(product_hist)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_date")
-        .parquet(out)
-    )
-    columns = [*rollup_ops.ROLLUP_KEYS, *rollup_ops.COMPONENTS]
-    return spark.read.parquet(out).select(*columns)
+    return refresh.write_rollup(load_tables(spark, base).product_hist, out or _output(spark, "daily_listing_rollup", base))
+
+
+def rollup_refresh(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Add the loads that the kept rollup under ``out`` lacks, redoing only their report dates; return the log.
+
+    Without ``out`` the rollup is built load by load in a new folder.
+    """
+    out = out or _output(spark, "rollup_refresh", base, uuid.uuid4().hex)
+    return refresh.refresh_rollup(load_tables(spark, base).product_hist, out)
+
+
+def clean_listing_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write a repaired listing history, and apart from it the rows without keys; return the repaired rows."""
+    return repair.clean_listing_history(load_tables(spark, base).product_hist, out or _output(spark, "clean_listing_history", base))
+
+
+def listing_periods(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the periods in which each repaired listing stayed the same."""
+    listed = repair.repaired_listings(load_tables(spark, base).product_hist)
+    return listings.write_listing_periods(listed, out or _output(spark, "listing_periods", base))
 
 
 def ingest_product_hist(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
@@ -446,7 +509,7 @@ def export_history(
         bounds = search_hist.agg(F.min("report_date"), F.max("report_date")).first()
         start = start or bounds[0]
         end = end or bounds[1]
-    out = out or _output(spark, "export_history", base, str(start), str(end), uuid.uuid4().hex)
+    out = out or _output(spark, "export_history", base)
     return export.export_history(search_hist, t.customers, start, end, out)
 
 

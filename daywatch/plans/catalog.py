@@ -50,6 +50,13 @@ def customers_due(customers_reports: DataFrame, as_of: DateLike) -> DataFrame:
     )
 
 
+def report_periods(customers_reports: DataFrame, as_of: DateLike) -> DataFrame:
+    """``customers_id, days`` for the customers due on ``as_of``: 7 with a weekly schedule for the day, else 1."""
+    due = customers_reports.where(_due_condition(weekday_name(as_of)))
+    days = F.when(F.col("frequency") == F.lit("weekly"), F.lit(7)).otherwise(F.lit(1))
+    return due.groupBy(F.col("customer_id").alias("customers_id")).agg(F.max(days).alias("days"))
+
+
 def never_due_schedules(customers_reports: DataFrame) -> DataFrame:
     """Schedule rows that can never make a customer due (misspelt frequency or weekday, ...)."""
     return (

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from daywatch.functions.dates import DateLike, date_stamp_col, lit_date, previous_day, to_date
 from daywatch.operators.compare import drop_null_keys, two_day_slice
+from daywatch.sources.published import PublishedTables
 
 LISTING = ["region", "online_store", "trusted_rpc"]
 
@@ -97,6 +98,39 @@ def void_streaks(product_hist: DataFrame) -> DataFrame:
     )
 
 
+PERIOD_VALUES = ["region", "brand_owner", "brand", "availability"]
+
+
+def listing_periods(listings: DataFrame) -> DataFrame:
+    """Periods of consecutive dates on which a listing stayed the same, both ends included.
+
+    ``listings`` has one row per store, customer, product code and date. A date
+    without a row ends a period. The window holds the dates of one listing, so
+    it is bounded by the calendar.
+    """
+    keys = ["online_store", "customers_id", "trusted_rpc"]
+    order = Window.partitionBy(*keys).orderBy("report_date")
+    values = F.struct(*PERIOD_VALUES)
+    goes_on = (F.lag("report_date").over(order) == F.date_sub("report_date", 1)) & F.lag(values).over(order).eqNullSafe(values)
+    starts = listings.select(*keys, "report_date", *PERIOD_VALUES, (~F.coalesce(goes_on, F.lit(False))).cast("int").alias("starts"))
+    numbered = starts.withColumn("period", F.sum("starts").over(order))
+    periods = numbered.groupBy(*keys, "period").agg(
+        F.min("report_date").alias("valid_from"),
+        F.max("report_date").alias("valid_to"),
+        F.first(values).alias("same"),
+    )
+    return periods.select(*keys, "valid_from", "valid_to", "same.*")
+
+
+def write_listing_periods(listings: DataFrame, out: str) -> DataFrame:
+    """Write ``listing_periods`` under ``out`` in place of earlier ones; return them, read back."""
+    tables = PublishedTables(listings.sparkSession, out)
+    periods, folder = listing_periods(listings), tables.new_folder()
+    periods.write.parquet(tables.full_path(folder))
+    tables.publish({"periods": folder})
+    return tables.read(periods.schema, "periods")
+
+
 def listing_trend(product_hist: DataFrame, as_of: DateLike, days: int = 7) -> DataFrame:
     """Daily listing count per store over ``as_of - days`` .. ``as_of``; today is labelled 'TDAY'.
 

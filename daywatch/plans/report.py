@@ -111,7 +111,7 @@ def _conform(df: DataFrame, check_id: str, as_of: AsOf) -> DataFrame:
 
 def run_checks(
     product_hist: DataFrame,
-    search_hist: DataFrame,
+    search_hist: DataFrame | None,
     as_of: AsOf,
     regions: Sequence[str] | None = None,
     materialize: bool = True,
@@ -122,15 +122,20 @@ def run_checks(
     have are null; ``unknown_availability`` puts its count in ``tday``.
     With ``materialize`` (the default) the shared listing rollup is written as
     a table in the checkpoint folder before the checks are planned, so the
-    history is scanned once instead of once per listing check.
+    history is scanned once instead of once per listing check. Without
+    ``search_hist`` the search checks are left out.
     """
     listing = checks.in_regions(two_day_slice(product_hist, as_of), regions)
     rollup = daily_listing_rollup(listing)
     if materialize:
         rollup = materialize_table(rollup, "listing_rollup")
-    search = checks.in_regions(two_day_slice(search_hist, as_of), regions, "market")
+    search = None
+    if search_hist is not None:
+        search = checks.in_regions(two_day_slice(search_hist, as_of), regions, "market")
     parts = []
     for check_id, on_search in CHECK_ORDER:
+        if on_search and search is None:
+            continue
         source = search if on_search else rollup
         parts.append(_conform(getattr(checks, check_id)(source, as_of), check_id, as_of))
     out = parts[0]
@@ -171,7 +176,7 @@ def given_scope(spark: SparkSession, as_of: AsOf, regions: Sequence[str]) -> Dat
     return spark.createDataFrame(pairs, "report_date date, region string")
 
 
-def _with_checks(scope: DataFrame) -> DataFrame:
+def with_sections(scope: DataFrame) -> DataFrame:
     """Each (date, region) once per check, with the check's section order (no join needed)."""
     sections = F.array(
         *[F.struct(F.lit(c).alias("check_id"), F.lit(i + 1).alias("section_order")) for i, c in enumerate(CHECK_IDS)]
@@ -186,7 +191,7 @@ def check_status(exceptions: DataFrame, scope: DataFrame) -> DataFrame:
     reports 'NO CHANGE TODAY' twelve times.
     """
     counts = exceptions.groupBy(*SCOPE, "check_id").agg(F.count(F.lit(1)).alias("n_exceptions"))
-    status = _with_checks(scope.select(*SCOPE).distinct()).join(counts, [*SCOPE, "check_id"], "left").select(
+    status = with_sections(scope.select(*SCOPE).distinct()).join(counts, [*SCOPE, "check_id"], "left").select(
         *SCOPE,
         "check_id",
         "section_order",
@@ -200,7 +205,7 @@ def check_status(exceptions: DataFrame, scope: DataFrame) -> DataFrame:
 def _with_markers(exceptions: DataFrame, scope: DataFrame) -> DataFrame:
     """Exception rows plus one marker row per (date, region, check) of the scope that did not fire."""
     fired = exceptions.select(*SCOPE, "check_id").distinct()
-    sections = _with_checks(scope)
+    sections = with_sections(scope)
     cond = (
         (sections["report_date"] == fired["report_date"])
         & sections["region"].eqNullSafe(fired["region"])

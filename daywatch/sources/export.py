@@ -3,17 +3,16 @@
 One folder per customer (``customer=<id>``) holds CSV files with a header row
 and every column of the search history in table order. Values are written
 unchanged: white space is not trimmed, quotes are doubled (RFC 4180), and
-text is UTF-8. A rerun with dynamic partition overwrite replaces the folders
-of the customers it writes.
+text is UTF-8. A rerun replaces the whole extract (see ``sources.published``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from daywatch.functions.dates import DateLike, lit_date
+from daywatch.sources.published import PublishedTables
 from daywatch.sources.schemas import SEARCH_HIST
 
 PARTITION_COL = "customer"
@@ -41,10 +40,9 @@ def write_extract(extract: DataFrame, out: str) -> None:
     """Write one gzip CSV folder per customer with a header in table order."""
     (
         extract.withColumn(PARTITION_COL, F.col("customers_id"))
-        # Range partitioning keeps each customer's files together yet splits a hot customer by date.
-        .repartitionByRange(PARTITION_COL, "report_date", "online_store", "trusted_rpc")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        # Rebalancing keeps each customer's rows in few files yet splits a hot customer over tasks.
+        .hint("rebalance", F.col(PARTITION_COL))
+        .write
         .option("compression", "gzip")
         .options(**CSV_OPTIONS)
         .partitionBy(PARTITION_COL)
@@ -53,17 +51,19 @@ def write_extract(extract: DataFrame, out: str) -> None:
 
 
 def read_extract(spark: SparkSession, out: str) -> DataFrame:
-    """Read an extract back with the declared schema."""
-    schema = T.StructType([*SEARCH_HIST.fields, T.StructField(PARTITION_COL, T.LongType())])
-    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(out)
-    return df.select(*[f.name for f in SEARCH_HIST.fields])
+    """Read the latest extract under ``out`` with the declared schema."""
+    return PublishedTables(spark, out).read(SEARCH_HIST, "extract", format="csv", **CSV_OPTIONS, multiLine="true")
 
 
 def export_history(
     search_hist: DataFrame, customers: DataFrame, start: DateLike, end: DateLike, out: str
 ) -> DataFrame:
-    """Extract each customer's search history for ``start`` .. ``end`` under ``out`` and read it back."""
-    write_extract(history_extract(search_hist, customers, start, end), out)
-    return read_extract(search_hist.sparkSession, out).where(
-        F.col("report_date").between(lit_date(start), lit_date(end))
-    )
+    """Extract each customer's search history for ``start`` .. ``end`` under ``out`` and read it back.
+
+    The extract takes the place of any earlier one in the same folder, whatever its dates and customers.
+    """
+    tables = PublishedTables(search_hist.sparkSession, out)
+    folder = tables.new_folder()
+    write_extract(history_extract(search_hist, customers, start, end), tables.full_path(folder))
+    tables.publish({"extract": folder})
+    return read_extract(search_hist.sparkSession, out)

@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daywatch.sources.schemas import SCHEMAS
 
-# Before the name of a database whose tables are read instead of files.
+# Before the name of a database whose tables are read instead of files. With a second name after a plus sign, the
+# histories are read from the first database and all other tables from the second.
 CATALOG = "catalog:"
+HISTORIES = ("product_hist", "search_hist", "geo_hist")
 
 
 def table_path(base: str, name: str) -> str:
@@ -27,9 +29,15 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one table with its declared schema from a folder, or from the database in ``catalog:<database>``."""
+    """Read one table with its declared schema from a folder, or from a database.
+
+    ``catalog:<database>`` names one database for all tables,
+    ``catalog:<histories>+<metadata>`` one for the histories and one for the rest.
+    """
     if base.startswith(CATALOG):
-        return read_catalog_table(spark, f"{base.removeprefix(CATALOG)}.{name}", name)
+        histories, _, metadata = base.removeprefix(CATALOG).partition("+")
+        database = histories if name in HISTORIES or not metadata else metadata
+        return read_catalog_table(spark, f"{database}.{name}", name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 

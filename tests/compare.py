@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,6 +21,8 @@ def _norm(v, digits: int):
         v = v.to_pydatetime()
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 
@@ -37,8 +41,8 @@ def assert_same_rows(df: DataFrame, ref_columns: list[str], ref_rows: list[tuple
     got = spark_rows(df, digits)
     want = rows_of(ref_rows, digits)
     if got != want:
-        extra = [r for r in got if r not in want][:10]
-        missing = [r for r in want if r not in got][:10]
+        extra = list((Counter(got) - Counter(want)).elements())[:10]
+        missing = list((Counter(want) - Counter(got)).elements())[:10]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; extra={extra}; missing={missing}")
 
 

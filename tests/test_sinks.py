@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from daywatch import jobs
 from daywatch.plans import report
 from daywatch.sources import export, ingest
+from daywatch.sources.published import PublishedTables
 from daywatch.sources.schemas import SCHEMAS
 
 from .builders import TODAY, YDAY, listing_frame, listings, search, search_frame
@@ -127,14 +128,12 @@ def test_export_round_trip_keeps_every_character(spark, scratch_dir):
     expected = hist.where((F.col("report_date") == F.lit(TODAY)) & F.col("customers_id").isin(1, 2))
     assert got.columns == hist.columns
     assert spark_rows(got) == spark_rows(expected)
+    out = (tables := PublishedTables(spark, out)).full_path(tables.latest().parts["extract"])
     folders = sorted(d for d in os.listdir(out) if d.startswith("customer="))
     assert folders == ["customer=1", "customer=2"]
     part = next(f for f in os.listdir(os.path.join(out, folders[0])) if f.endswith(".csv.gz"))
     with gzip.open(os.path.join(out, folders[0], part), "rt", encoding="utf-8") as fh:
         assert fh.readline().strip() == ",".join(hist.columns)
-    # A rerun replaces the extract of the customers it writes.
-    again = export.export_history(hist, customers, TODAY, TODAY, out)
-    assert spark_rows(again) == spark_rows(expected)
 
 
 def test_report_scoped_to_catalogue_regions(spark, scratch_dir):
