@@ -130,19 +130,24 @@ def state_spike(
 # --- whole-history checks -------------------------------------------------------------------
 
 
-def void_spike_history(spark: SparkSession, base: str) -> DataFrame:
+def _daily_counts(spark: SparkSession, base: str, rollup: str | None) -> DataFrame:
+    """The rollup kept under ``rollup``, or else the raw listing history; the checks give the same on both."""
+    return refresh.read_rollup(spark, rollup) if rollup else load_tables(spark, base).product_hist
+
+
+def void_spike_history(spark: SparkSession, base: str, rollup: str | None = None) -> DataFrame:
     """Per-store void rise rule for every consecutive pair of days."""
-    return history.void_spike_history(load_tables(spark, base).product_hist)
+    return history.void_spike_history(_daily_counts(spark, base, rollup))
 
 
-def product_count_change_history(spark: SparkSession, base: str) -> DataFrame:
+def product_count_change_history(spark: SparkSession, base: str, rollup: str | None = None) -> DataFrame:
     """Listing-count change for every consecutive pair of days."""
-    return history.product_count_change_history(load_tables(spark, base).product_hist)
+    return history.product_count_change_history(_daily_counts(spark, base, rollup))
 
 
-def review_count_drop_history(spark: SparkSession, base: str) -> DataFrame:
+def review_count_drop_history(spark: SparkSession, base: str, rollup: str | None = None) -> DataFrame:
     """Review count drop for every consecutive pair of days."""
-    return history.review_count_drop_history(load_tables(spark, base).product_hist)
+    return history.review_count_drop_history(_daily_counts(spark, base, rollup))
 
 
 def search_score_drop_history(spark: SparkSession, base: str) -> DataFrame:
@@ -414,9 +419,12 @@ def daily_quality_report(
     as_of: DateLike | None = None,
     regions: Sequence[str] | str | None = None,
     out: str | None = None,
+    resume: bool = False,
 ) -> DataFrame:
     """Run and write the daily report; return its status rows.
 
+    With ``resume`` a report under ``out`` that was finished earlier is not made again.
+
     ``regions`` is a list, ``None`` for every region with listing or search
     rows on the date or the day before, or ``"catalog"`` for the regions
     discovered from the catalogued customers' names (``discover_regions``).
@@ -428,7 +436,7 @@ def daily_quality_report(
         found = catalog.discover_regions(t.products, t.online_stores, t.customers).collect()
         regions = sorted(r.region for r in found)
     out = out or _output(spark, "daily_quality_report", base, uuid.uuid4().hex)
-    return report.daily_quality_report(product_hist, t.search_hist, _as_of(spark, base, "product_hist", as_of), out, regions)
+    return report.daily_quality_report(product_hist, t.search_hist, _as_of(spark, base, "product_hist", as_of), out, regions, resume)
 
 
 def daily_quality_backfill(

@@ -82,6 +82,7 @@ EXCEPTION_SCHEMA = T.StructType(
 )
 EXCEPTION_COLUMNS = [f.name for f in EXCEPTION_SCHEMA.fields]
 STATUS_COLUMNS = ["report_date", "region", "check_id", "section_order", "n_exceptions", "status"]
+STATUS_SCHEMA = "report_date date, region string, check_id string, section_order int, n_exceptions bigint, status string"
 SCOPE = ["report_date", "region"]
 REGION_TEXT = "region_text"
 
@@ -224,13 +225,13 @@ def _with_markers(exceptions: DataFrame, scope: DataFrame) -> DataFrame:
 
 
 def _write_partitioned(df: DataFrame, path: str) -> None:
-    # Range partitioning keeps each (date, region) in few files yet splits a busy region over tasks.
-    finer = [c for c in ("check_id", "online_store") if c in df.columns]
+    # Rebalancing keeps each (date, region) in few files yet splits a busy region over tasks.
+    finer = [c for c in ("online_store",) if c in df.columns]
     # Folder names lose the type of a region like '01' and an empty name; an ordinary column keeps the text.
     (
         df.withColumn(REGION_TEXT, F.col("region"))
-        .repartitionByRange(*SCOPE, *finer)
-        .sortWithinPartitions("check_id")
+        .hint("rebalance", *map(F.col, SCOPE))
+        .sortWithinPartitions(*SCOPE, "check_id", *finer)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*SCOPE)
@@ -293,13 +294,21 @@ def daily_quality_report(
     as_of: AsOf,
     out: str,
     regions: Sequence[str] | None = None,
+    resume: bool = False,
 ) -> DataFrame:
     """Run every check for ``as_of``, write exceptions and status under ``out``, return the status rows.
 
     ``regions`` defaults to every region / market with rows on the date or the
-    day before. Rerunning a date replaces its (date, region) scope.
+    day before. Rerunning a date replaces its (date, region) scope. To go on
+    after a stop, ``resume`` runs only the dates of ``as_of`` that have not been
+    finished for these regions, and returns the written status of all.
     """
     spark = product_hist.sparkSession
+    span = _as_span(as_of)
+    if resume:
+        daily_quality_backfill(product_hist, search_hist, span.start, span.end, out, regions)
+        written = read_status(spark, out).where(F.col("report_date").between(lit_date(span.start), lit_date(span.end)))
+        return written if regions is None else written.where(F.col("region").isin(list(regions)))
     exceptions = materialize_table(run_checks(product_hist, search_hist, as_of, regions, materialize=True), "exceptions")
     if regions is None:
         scope = default_scope(product_hist, search_hist, as_of)
@@ -307,7 +316,8 @@ def daily_quality_report(
         scope = given_scope(spark, as_of, regions)
     status = materialize_table(check_status(exceptions, scope), "status")
     write_report(exceptions, status, out, all_regions=regions is None)
-    span = _as_span(as_of)
+    finished = [(d, _scope_name(regions)) for d in date_range(span.start, span.end)]
+    spark.createDataFrame(finished, PROGRESS).write.mode("append").parquet(_done_path(out))
     written = read_status(spark, out).where(F.col("report_date").between(lit_date(span.start), lit_date(span.end)))
     return written.join(status.select(*SCOPE).distinct(), SCOPE, "left_semi")
 
@@ -370,8 +380,6 @@ def daily_quality_backfill(
     done = finished_dates(spark, out, regions) if resume else set()
     for span in _chunks([d for d in dates if d not in done], chunk_days):
         daily_quality_report(product_hist, search_hist, span, out, regions)
-        finished = spark.createDataFrame([(d, _scope_name(regions)) for d in date_range(span.start, span.end)], PROGRESS)
-        finished.write.mode("append").parquet(_done_path(out))
     result = read_exceptions(spark, out).where(F.col("report_date").between(lit_date(dates[0]), lit_date(dates[-1])))
     if regions is not None:
         result = result.where(F.col("region").isin(list(regions)))
@@ -385,7 +393,7 @@ def exceptions_by_day(product_hist: DataFrame, search_hist: DataFrame, span: Dat
     so a persistent problem (many days in a row) can be told from a one-off
     bad load. Only (date, region, check) combinations that fired appear.
     """
-    span = span or history_span(product_hist)
+    span = span or history_span(product_hist.select("report_date").union(search_hist.select("report_date")))
     exceptions = run_checks(product_hist, search_hist, span)
     return exceptions.groupBy("report_date", "region", "check_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_exceptions")

@@ -12,10 +12,9 @@
   the same table. Spark's commit protocol writes into a staging folder and
   moves partitions in at job commit, so a stopped load leaves every date
   either fully loaded or untouched.
-* Rows are range-partitioned by (report_date, online_store, trusted_rpc) so
-  each output file holds few dates and is ordered by store, which keeps file
-  counts low and makes store filters prune row groups. The product code in
-  the range key lets a hot store spread over several tasks.
+* Rows are rebalanced by report date, so a date is written as few files and a
+  large one by many tasks. Files are ordered by store, which makes store
+  filters prune row groups.
 """
 
 from __future__ import annotations
@@ -82,7 +81,8 @@ def read_snapshots(spark: SparkSession, paths: Sequence[str], name: str) -> Data
 def write_history(df: DataFrame, target: str) -> None:
     """Write history rows partitioned by ``report_date``, replacing only the dates present."""
     (
-        df.repartitionByRange("report_date", "online_store", "trusted_rpc")
+        df.hint("rebalance", F.col("report_date"))
+        .sortWithinPartitions("report_date", "online_store", "trusted_rpc")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report_date")

@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daywatch.functions import rules
 from daywatch.functions.dates import lit_date
 from daywatch.operators.compare import drop_null_keys, history_bounds
-from daywatch.sources.schemas import PRODUCT_HIST
+from daywatch.sources.schemas import SCHEMAS
 from daywatch.streaming.versioned import VersionedTable
 
 STORE_DAY = ["report_date", "region", "online_store"]
@@ -71,9 +71,9 @@ VOID_ALERTS = T.StructType(
 )
 
 
-def read_listing_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
-    """The listing history under ``source`` as a stream with the declared schema, oldest file first."""
-    reader = spark.readStream.schema(PRODUCT_HIST)
+def read_history_stream(spark: SparkSession, source: str, name: str, files_per_batch: int | None = 1) -> DataFrame:
+    """A history table's files under ``source`` as a stream with the declared schema, oldest file first."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)
@@ -164,8 +164,6 @@ def start_count_stream(
 ) -> StreamingQuery:
     """Start the store-day counts, with void alerts, from ``source`` into ``root``."""
     tables = ListingStreamTables(root)
-    tables.counts.create(spark)
-    tables.void_alerts.create(spark)
 
     def on_counts(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds two writes; keep it rather than re-running the micro-batch plan.
@@ -176,7 +174,7 @@ def start_count_stream(
         finally:
             batch.unpersist()
 
-    counts = store_day_counts(read_listing_stream(spark, source, files_per_batch))
+    counts = store_day_counts(read_history_stream(spark, source, "product_hist", files_per_batch))
     return _start(counts, on_counts, f"{tables.checkpoints}/store_day_counts", available_now)
 
 
@@ -185,8 +183,7 @@ def start_unknown_stream(
 ) -> StreamingQuery:
     """Start the counts of listings in the 'unknown' state from ``source`` into ``root``."""
     tables = ListingStreamTables(root)
-    tables.unknown.create(spark)
-    counts = unknown_counts(read_listing_stream(spark, source, files_per_batch))
+    counts = unknown_counts(read_history_stream(spark, source, "product_hist", files_per_batch))
     return _start(counts, tables.unknown.write_batch, f"{tables.checkpoints}/unknown_counts", available_now)
 
 
@@ -220,7 +217,7 @@ def unknown_alerts(spark: SparkSession, root: str) -> DataFrame:
 def void_spike_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Current void spike alerts: dates from the second-earliest loaded date to the latest."""
     tables = ListingStreamTables(root)
-    first, last = history_bounds(tables.counts.versions(spark))
+    first, last = history_bounds(tables.counts.current(spark))
     alerts = tables.void_alerts.current(spark).where(F.col("fires"))
     if first is None:
         alerts = alerts.where(F.lit(False))

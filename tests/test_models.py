@@ -9,9 +9,10 @@ import uuid
 from pyspark.sql import functions as F
 
 from daywatch.plans import models, report
+from daywatch.sources.schemas import SCHEMAS
 from daywatch.streaming import daily
 
-from .builders import listing_frame, listings, search_frame
+from .builders import listing_frame, listings, search_frame, searches
 
 START = dt.date(2024, 2, 1)
 
@@ -52,23 +53,34 @@ def test_forecast_flags_a_missed_load_and_forecasts_tomorrow(spark):
     assert _day(0) not in by_day  # nothing to learn from before the first day
 
 
-def test_stream_reports_each_date_once_it_finished_loading(spark, scratch_dir):
+def test_stream_reports_each_date_once_both_histories_have_it(spark, scratch_dir):
     folder = os.path.join(scratch_dir, f"daily-{uuid.uuid4().hex[:8]}")
-    batches = []
-    for i in range(4):
-        captured = dt.datetime.combine(_day(i), dt.time(12))
-        batches.append(listings(5, f"P{i}-", report_date=_day(i), captured_at=captured))
-    for i, rows in enumerate(batches):
-        listing_frame(spark, rows).coalesce(1).write.parquet(f"{folder}/source/{i:03d}")
-    history = listing_frame(spark, [r for b in batches for r in b])
-    searches = search_frame(spark, [])
-    status = daily.run_daily_quality(
-        spark, f"{folder}/source/*/*.parquet", history, searches, f"{folder}/report", f"{folder}/stream"
-    )
-    # Captures reach day 3, so with one day of lateness days 0 and 1 are final.
+    noon = [dt.datetime.combine(_day(i), dt.time(12)) for i in range(4)]
+    listed = [listings(5, f"P{i}-", report_date=_day(i), captured_at=noon[i]) for i in range(4)]
+    found = [searches(20, report_date=_day(i), captured_at=noon[i]) for i in range(4)]
+
+    def load(name, rows, i):
+        frame = listing_frame if name == "product_hist" else search_frame
+        frame(spark, rows).coalesce(1).write.parquet(f"{folder}/{name}/{i:03d}")
+
+    def run():
+        files = [f"{folder}/{name}/*/*.parquet" for name in daily.HISTORIES]
+        tables = [lambda f=f, n=n: spark.read.schema(SCHEMAS[n]).parquet(f) for f, n in zip(files, daily.HISTORIES)]
+        return daily.run_daily_quality(spark, *files, *tables, f"{folder}/report", f"{folder}/stream")
+
+    for i, rows in enumerate(listed):
+        load("product_hist", rows, i)
+    load("search_hist", found[0], 0)
+    assert run().count() == 0  # listings reach day 3, searches only day 0
+    for i in (1, 2, 3):
+        load("search_hist", found[i], i)
+    status = run()
+    # Captures of both reach day 3, so with one day of lateness days 0 and 1 are final.
     assert report.finished_dates(spark, f"{folder}/report") == {_day(0), _day(1)}
     assert sorted({r.report_date for r in status.collect()}) == [_day(0), _day(1)]
-    assert status.where(F.col("status") == report.EXCEPTIONS).count() > 0  # day 0 has no yesterday
+    # Day 0 has no yesterday; on day 1 the searches that arrived late are as many as before.
+    fired = status.where((F.col("check_id") == "search_term_coverage_shift") & (F.col("status") == report.EXCEPTIONS))
+    assert [r.report_date for r in fired.collect()] == [_day(0)]
 
 
 def test_forecast_interval_covers_held_out_days(spark):

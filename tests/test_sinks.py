@@ -178,3 +178,24 @@ def counted_listings(spark, counts):
         for i in range(n)
     ]
     return spark.createDataFrame(rows, SCHEMAS["product_hist"])
+
+
+def test_a_resumed_report_makes_only_what_is_unfinished(spark, scratch_dir, monkeypatch):
+    full = counted_listings(spark, [("2024-03-01", "UK", 30), ("2024-02-29", "DE", 30)])
+    searches = spark.createDataFrame([], SCHEMAS["search_hist"])
+    out = f"{scratch_dir}/resumed"
+    first = report.daily_quality_report(full, searches, "2024-03-01", out, ["UK"])
+    made = []
+    run = report.run_checks
+    monkeypatch.setattr(report, "run_checks", lambda *args, **kwargs: made.append(args[2]) or run(*args, **kwargs))
+    again = report.daily_quality_report(full, searches, "2024-03-01", out, ["UK"], resume=True)
+    assert not made and spark_rows(again) == spark_rows(first)
+    both = report.daily_quality_report(full, searches, "2024-03-01", out, resume=True)
+    assert len(made) == 1 and {r.region for r in both.collect()} == {"UK", "DE"}
+
+
+def test_exceptions_by_day_covers_search_dates_without_listings(spark):
+    listed = counted_listings(spark, [("2024-02-28", "UK", 30), ("2024-02-29", "UK", 30)])
+    found = search_frame(spark, [search(trusted_rpc=f"P{i}", report_date=dt.date(2024, 3, 2)) for i in range(20)])
+    days = {(r.report_date, r.check_id) for r in report.exceptions_by_day(listed, found).collect()}
+    assert (dt.date(2024, 3, 2), "search_term_coverage_shift") in days

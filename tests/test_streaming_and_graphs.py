@@ -178,10 +178,27 @@ def test_versioned_table_replayed_batch_replaces_its_version(spark, scratch_dir)
 
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
     table = VersionedTable(os.path.join(scratch_dir, f"versions-{uuid.uuid4().hex[:8]}"), schema, ["k"])
-    table.create(spark)
     assert table.current(spark).count() == 0
     table.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
     table.write_batch(spark.createDataFrame([("a", 5)], schema), 1)
     # Batch 1 is replayed after a failure with different content: only the replay counts.
     table.write_batch(spark.createDataFrame([("a", 2), (None, 7)], schema), 1)
     assert sorted(spark_rows(table.current(spark)), key=repr) == sorted([("a", 2), ("b", 1), (None, 7)], key=repr)
+
+
+def test_a_snapshot_takes_the_place_of_earlier_batches(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from daywatch.streaming.versioned import VersionedTable
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("d", T.LongType()), T.StructField("n", T.LongType())])
+    table = VersionedTable(os.path.join(scratch_dir, f"versions-{uuid.uuid4().hex[:8]}"), schema, ["k", "d"], ["d"], snapshot_every=2)
+    for batch in range(5):
+        table.write_batch(spark.createDataFrame([("a", 1, batch), (f"b{batch}", 2, batch)], schema), batch)
+    want = [("a", 1, 4), *[(f"b{i}", 2, i) for i in range(5)]]
+    assert spark_rows(table.current(spark)) == want
+    # The last batch is replayed after a snapshot was made.
+    table.write_batch(spark.createDataFrame([("a", 1, 9), ("b4", 2, 4)], schema), 4)
+    assert spark_rows(table.current(spark)) == [("a", 1, 9), *want[1:]]
+    files = [f for f in table.current(spark).inputFiles() if "_batch=" in f]
+    assert files and all("_batch=4" in f for f in files)
