@@ -117,7 +117,7 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
         "shard",
         "file",
         "place",
-        sharding.shard_of(F.col("doc_id"), sharding.add_shard(tree)).alias("grown_shard"),
+        sharding.shard_of(F.col("doc_id"), sharding.shard_tree(SHARDS + 1)).alias("grown_shard"),
     )
     return sharding.add_slots(rows)
 

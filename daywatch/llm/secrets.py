@@ -15,12 +15,14 @@ import math
 import re
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daywatch.sources.paths import materialize
+
 # A credential name and its value. Matches are taken first and short values dropped after, so a short value still
 # uses up its characters.
 ASSIGNED = re.compile(
@@ -52,9 +54,7 @@ COMMON_WORDS = (
     "spring", "autumn", "sunshine", "princess", "football", "baseball", "shadow", "super", "magic", "freedom",
     "your", "my", "the", "none", "null", "true", "false", "here", "required", "string",
 )
-# Words learnt from the texts: the most used ones up to this number (a few MB in every Python process), each in at
-# least so many texts and of so many letters.
-LEARNT_WORDS = 50_000
+# Words learnt from the texts: each in at least so many texts and of so many letters.
 LEARNT_FROM = 3
 LEARNT_LETTERS = (3, 30)
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
@@ -62,14 +62,17 @@ _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[
 _REPEAT = re.compile(r"(.{1,8}?)\1+", re.DOTALL)
 _NEIGHBOURS = {pair for row in KEY_ROWS for a, b in zip(row, row[1:]) for pair in (a + b, b + a)}
 
+# A web address without a login in it.
+_ADDRESS = re.compile(r"[a-z][a-z0-9+.-]*://[^@]*$", re.ASCII | re.IGNORECASE)
+
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int>>"
 
 
 class Dictionary:
-    """The rank of each word by use, from words ordered by use."""
+    """The rank of each word by use: ``words`` in that order, and others with the ranks that they have."""
 
-    def __init__(self, words: Sequence[str]):
-        self.ranks = {word: rank for rank, word in reversed(list(enumerate(words, 1)))}
+    def __init__(self, words: Sequence[str], others: Mapping[str, int] | None = None):
+        self.ranks = {**(others or {}), **{word: rank for rank, word in reversed(list(enumerate(words, 1)))}}
         self.longest = max(map(len, self.ranks), default=0)
 
 
@@ -132,6 +135,8 @@ def find_spans(text: str, words: Dictionary = _COMMON, min_cost: float = GUESS_C
             reach.append(max(reach[-1], end))
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
+            if _ADDRESS.match(m[1]):
+                continue
             if end > reach[bisect_right(starts, start)] and guess_cost(m[1], words) >= min_cost:
                 spans.append(("guess", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
@@ -140,9 +145,8 @@ def find_spans(text: str, words: Dictionary = _COMMON, min_cost: float = GUESS_C
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
 
-def secret_spans(text: Column, words: Sequence[str] = COMMON_WORDS, min_cost: float = GUESS_COST) -> Column:
+def secret_spans(text: Column, known: Dictionary = _COMMON, min_cost: float = GUESS_COST) -> Column:
     """Secrets of a text column as an array of ``(kind, start, end)``; none for a null or empty text."""
-    known = Dictionary(words)
 
     @F.arrow_udf(SPANS_TYPE)
     def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -156,23 +160,48 @@ def secret_spans(text: Column, words: Sequence[str] = COMMON_WORDS, min_cost: fl
     return spans(text)
 
 
-def frequent_words(docs: DataFrame, text: str = "text") -> list[str]:
-    """The words that most texts use, in lower case; values in a credential context don't count."""
+def _pieces(value: str) -> set[str]:
+    """All parts of a value that may be words."""
+    shortest, longest = LEARNT_LETTERS
+    found = set()
+    for run in re.findall(r"[^\W\d_]+", value.lower()):
+        for start in range(len(run) - shortest + 1):
+            found.update(run[start:end] for end in range(start + shortest, min(start + longest, len(run)) + 1))
+    return found
+
+
+def words_in_values(docs: DataFrame, text: str = "text") -> dict[str, int]:
+    """The words that stand inside values in credential contexts, with their rank among all words of the texts by use.
+
+    A word's use is the number of texts that have it outside such values. Only
+    the words that some value needs come to the driver, whatever their rank.
+    """
     shortest, longest = LEARNT_LETTERS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: Counter[str] = Counter()
+            needed: set[str] = set()
             for value in batch.column(0):
                 lower = (value.as_py() or "").lower()
                 if any(cue in lower for cue in CUES):
+                    for m in CONTEXT.finditer(lower):
+                        needed |= _pieces(m[1])
                     lower = CONTEXT.sub(" ", lower)
                 words = {word.strip(".,;:!?()\"'") for word in set(lower.split())}
                 found.update(word for word in words if shortest <= len(word) <= longest and word.isalpha())
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+            # A piece that is no word of this batch may be one of another.
+            found.update(dict.fromkeys(needed - found.keys(), 0))
+            columns = [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64()), pa.array([w in needed for w in found])]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "n", "needed"])
 
-    words = docs.select(text).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in words.where(F.col("n") >= LEARNT_FROM).orderBy(F.desc("n"), "word").limit(LEARNT_WORDS).collect()]
+    words = docs.select(text).mapInArrow(count, "word string, n bigint, needed boolean")
+    words = words.groupBy("word").agg(F.sum("n").alias("n"), F.max("needed").alias("needed")).where(F.col("n") >= LEARNT_FROM)
+    words = materialize(words, "word-use")
+    # One row for each number of uses: far fewer than words, as most words are rare.
+    more = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = words.groupBy("n").agg(F.count("*").alias("words")).select("n", (F.coalesce(F.sum("words").over(more), F.lit(0)) + 1).alias("rank"))
+    return {r.word: r["rank"] for r in words.where("needed").join(ranks, "n").select("word", "rank").collect()}
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -180,4 +209,4 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 
     The texts are read twice: first to learn which words are in common use.
     """
-    return docs.withColumn("spans", secret_spans(F.col(text), (*COMMON_WORDS, *frequent_words(docs, text))))
+    return docs.withColumn("spans", secret_spans(F.col(text), Dictionary(COMMON_WORDS, words_in_values(docs, text))))

@@ -3,8 +3,8 @@
 At every level a key draws once per child, ``-ln(u) / weight`` with ``u``
 hashed from the key and the child's name, and goes to the smallest draw. A
 child gets keys in proportion to its weight, and a changed weight moves keys
-only into or out of that child: all other draws stay as they were. A shard
-added as a branch of its own therefore takes keys only into itself.
+only into or out of that child: all other draws stay as they were. A shard that
+begins a new region therefore takes keys only into itself.
 
 Placement needs no shuffle and no table: it is an expression of the key.
 """
@@ -40,12 +40,6 @@ def shard_tree(
     return [Leaf(f"region{r // racks_per_region}", f"rack{r}", i) for i, r in enumerate(racks)]
 
 
-def add_shard(tree: Sequence[Leaf], weight: float = 1.0) -> list[Leaf]:
-    """The tree with one more shard in a region of its own, so that only keys of the new shard move."""
-    new = max((leaf.shard for leaf in tree), default=-1) + 1
-    return [*tree, Leaf(f"added{new}", f"added{new}", new, weight)]
-
-
 def _draw(key: Column, name: str, weight: float) -> Column:
     unit = (F.shiftrightunsigned(F.xxhash64(key, F.lit(name)), 11).cast("double") + 0.5) / float(1 << 53)
     return -F.log(unit) / F.lit(float(weight))

@@ -21,9 +21,10 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"(?i)href\s*=\s*[\"']?\s*(?:https?:)?//([^/?#\"'\s<>]+)"
 
 DAMPING = 0.85
-ROUNDS = 12
+# Rank that may still be on its way over links, as a share of all, when the ranks count as final.
+TOLERANCE = 1e-5
 # Rounds between two written tables, which keep the plan short.
-ROUNDS_PER_TABLE = 4
+ROUNDS_PER_TABLE = 8
 
 
 @dataclass(frozen=True)
@@ -97,11 +98,13 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.unionByName(up).unionByName(down).groupBy("src", "dst").agg(F.sum("n").alias("n"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """``host, trust, distrust`` from ``links(src, dst, n)`` and ``seeds(host, trust, distrust)``.
 
     Trust follows links in proportion to their number; distrust goes against
-    them. Rank that reaches a host without further links ends there.
+    them. Rank that reaches a host without further links ends there. Every round
+    sends on what arrived in the last one, until that is at most ``tolerance``
+    of the seeds' rank: however long a chain of links is, its ranks are found.
     """
     ahead = links.select(F.lit(True).alias("trusts"), "src", "dst", "n")
     back = links.select(F.lit(False).alias("trusts"), F.col("dst").alias("src"), F.col("src").alias("dst"), "n")
@@ -115,15 +118,18 @@ def propagate(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping:
         "host", F.explode(F.create_map(F.lit(True), F.col("trust"), F.lit(False), F.col("distrust"))).alias("trusts", "rank")
     ).where("rank > 0")
     start = materialize(start, "host-seeds")
-    ranks = start
-    for i in range(1, rounds + 1):
-        sent = ranks.withColumnRenamed("host", "src").join(edges, ["trusts", "src"]).select(
-            F.col("dst").alias("host"), "trusts", (F.col("rank") * F.col("share") * damping).alias("rank")
-        )
-        own = start.withColumn("rank", F.col("rank") * (1 - damping))
-        ranks = own.unionByName(sent).groupBy("host", "trusts").agg(F.sum("rank").alias("rank"))
-        if i % ROUNDS_PER_TABLE == 0:
-            ranks = materialize(ranks, "host-ranks")
+    total = moving = start.agg(F.sum("rank")).first()[0] or 0.0
+    # What stays at a host so far, and what arrived there in the last round and goes on from it.
+    ranks = start.select("host", "trusts", (F.col("rank") * (1 - damping)).alias("rank"), F.col("rank").alias("moving"))
+    while moving > tolerance * total:
+        for _ in range(ROUNDS_PER_TABLE):
+            sent = ranks.where("moving > 0").select(F.col("host").alias("src"), "trusts", "moving").join(edges, ["trusts", "src"])
+            sent = sent.select(F.col("dst").alias("host"), "trusts", (F.col("moving") * F.col("share") * damping).alias("moving"))
+            sent = sent.withColumn("rank", F.col("moving") * (1 - damping))
+            both = ranks.withColumn("moving", F.lit(0.0)).unionByName(sent)
+            ranks = both.groupBy("host", "trusts").agg(F.sum("rank").alias("rank"), F.sum("moving").alias("moving"))
+        ranks = materialize(ranks, "host-ranks")
+        moving = ranks.agg(F.sum("moving")).first()[0]
     rank = F.col("rank")
     return ranks.groupBy("host").agg(
         F.coalesce(F.sum(F.when(F.col("trusts"), rank)), F.lit(0.0)).alias("trust"),

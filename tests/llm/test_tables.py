@@ -30,7 +30,7 @@ def test_weights_move_keys_only_where_they_change(spark):
     tree = sharding.shard_tree(24)
     heavier = [sharding.Leaf(x.region, x.rack, x.shard, 3.0 if x.shard == 5 else 1.0) for x in tree]
     keys = spark.range(20_000)
-    trees = {"old": tree, "grown": sharding.add_shard(tree), "heavier": heavier}
+    trees = {"old": tree, "grown": sharding.shard_tree(25), "heavier": heavier}
     rows = keys.select(*[sharding.shard_of(F.col("id"), t).alias(n) for n, t in trees.items()]).collect()
     assert {r.grown for r in rows if r.grown != r.old} == {24}
     assert abs(sum(r.grown == 24 for r in rows) - 800) < 120
@@ -41,6 +41,32 @@ def test_weights_move_keys_only_where_they_change(spark):
     assert all(regions[r.heavier] == "region0" for r in rows if r.heavier != r.old)
 
 
+def test_ranks_follow_a_long_chain_of_links(spark):
+    # Made-up hosts: each links to the next one, the last is blocked.
+    links = [(f"h{i}.test", f"h{i + 1}.test", 1) for i in range(20)] + [("h3.test", "side.test", 3), ("side.test", "h3.test", 1)]
+    seeds = [("h20.test", 0.0, 1.0), ("h0.test", 1.0, 0.0)]
+    got = url_filter.propagate(
+        spark.createDataFrame(links, "src string, dst string, n long"), spark.createDataFrame(seeds, "host string, trust double, distrust double")
+    )
+    got = {r.host: (r.trust, r.distrust) for r in got.collect()}
+
+    def plain(edges, start):
+        ranks = dict(start)
+        for _ in range(300):
+            new = {host: rank * 0.15 for host, rank in start.items()}
+            for src, dst, n in edges:
+                share = n / sum(m for s, _, m in edges if s == src)
+                new[dst] = new.get(dst, 0) + 0.85 * share * ranks.get(src, 0)
+            ranks = new
+        return ranks
+
+    trust, distrust = plain(links, {"h0.test": 1.0}), plain([(b, a, n) for a, b, n in links], {"h20.test": 1.0})
+    assert got.keys() == trust.keys() | distrust.keys()
+    for host, ranks in got.items():
+        assert abs(ranks[0] - trust.get(host, 0)) < 1e-4 and abs(ranks[1] - distrust.get(host, 0)) < 1e-4
+    assert got["h1.test"][1] > 0
+
+
 def test_chat_turns_and_loss_are_read_back(spark):
     # Made-up turns, some with control strings of chat templates inside.
     rows = [
