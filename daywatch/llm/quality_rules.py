@@ -41,8 +41,11 @@ def _owners(offsets: np.ndarray) -> np.ndarray:
 
 
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Sum of the values of each text."""
-    total = np.zeros(len(values) + 1, dtype=np.float64 if values.dtype.kind == "f" else np.int64)
+    """Sum of the values of each text, which doesn't depend on the texts beside it."""
+    if values.dtype.kind == "f":
+        sizes = np.diff(offsets)
+        return np.bincount(np.repeat(np.arange(len(sizes)), sizes), values[offsets[0] : offsets[-1]], len(sizes))
+    total = np.zeros(len(values) + 1, dtype=np.int64)
     np.cumsum(values, out=total[1:])
     return total[offsets[1:]] - total[offsets[:-1]]
 
