@@ -2,13 +2,15 @@
 
 The documents form the rows and the n-grams the columns of a sparse incidence
 matrix; its product with its own transpose holds the size of every
-intersection. Only entries that can reach the wanted similarity are worked
-out. With ``a`` and ``b`` n-grams, two sets of Jaccard similarity ``t`` share
+intersection. The columns are cut into blocks, and the product is summed up
+block by block, only for entries that can still reach the wanted similarity.
+With ``a`` and ``b`` n-grams, two sets of Jaccard similarity ``t`` share
 at least ``t / (1 + t) * (a + b)`` of them, which discards
 
 * documents that share too few n-grams with all others together,
-* pairs without a common column among each document's rarest n-grams, and
-* pairs whose sizes, or whose n-grams known elsewhere, are too few.
+* pairs without a common column among each document's rarest n-grams,
+* pairs whose sizes, or whose n-grams known elsewhere, are too few, and
+* after each block, pairs whose later columns can't make up for what they lack.
 
 Equal sets count as one row. A column with many documents is not expanded
 into pairs: all are first held against one document in it, which joins most
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 
 from daywatch.llm.words import SPACED, as_list_array, distinct, find_words, gram_hashes, text_slices
 from daywatch.operators.components import linked_groups
+from daywatch.operators.spread import join_spread
 from daywatch.sources.paths import materialize, write_scratch
 
 GRAM_WORDS = 4
@@ -34,6 +37,9 @@ GRAM_WORDS = 4
 SIMILARITY = 85
 # N-grams that linked sets have in common at the first look, in percent of a set; one at least.
 EXTRA = 5
+# The highest bits of an n-gram's hash name its block of columns.
+BLOCK_BITS = 2
+BLOCKS = [f"block{i}" for i in range(1 << BLOCK_BITS)]
 
 
 def gram_sets(text: Column, n: int = GRAM_WORDS, ignore_case: bool = True) -> Column:
@@ -66,12 +72,13 @@ def _may_link(a: str, b: str, percent: int, left: str = "known") -> Column:
     return (100 * least >= percent * (total - least)) & ((100 + percent) * most >= percent * total)
 
 
-def _holders() -> Column:
-    return F.count("*").over(Window.partitionBy("gram"))
+def _block(grams: str, number: int) -> Column:
+    """One block of a row of the incidence matrix: the set's n-grams among those columns."""
+    return F.filter(grams, lambda gram: F.shiftrightunsigned(gram, 64 - BLOCK_BITS) == number)
 
 
 def _candidates(docs: DataFrame, percent: int, words: int) -> tuple[DataFrame, DataFrame]:
-    """Members ``doc_id, n, key`` of every document, and sets ``key, n, grams`` that may have a link.
+    """Members ``doc_id, n, key`` of every document, and those sets that may have a link: ``key, n`` and their blocks.
 
     The first look takes only the lowest hashes of each set: of two linked
     sets, the lowest ``n - shared + k`` hashes have ``k`` in common.
@@ -82,8 +89,9 @@ def _candidates(docs: DataFrame, percent: int, words: int) -> tuple[DataFrame, D
     members = grams.select("doc_id", F.size("grams").alias("n"), F.xxhash64("grams").alias("key"), "grams")
     wide, remove = write_scratch(members.select("doc_id", "n", "key", lowest.alias("lowest")), "gram-sets")
 
-    rows = wide.dropDuplicates(["key"]).select("key", "n", F.explode("lowest").alias("gram")).withColumn("holders", _holders())
-    shared = rows.where("holders > 1").groupBy("key", "n").agg(F.count("*").alias("known"))
+    held = wide.select("key", F.explode("lowest").alias("gram")).groupBy("gram").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+    rows = wide.dropDuplicates(["key"]).select("key", "n", F.explode("lowest").alias("gram"))
+    shared = rows.join(held.where("low < high").select("gram"), "gram").groupBy("key", "n").agg(F.count("*").alias("known"))
     common = F.floor(_least_shared(F.col("n"), percent) * EXTRA / 100)
     open_keys = shared.where(F.col("known") >= F.greatest(common, F.lit(1))).select("key")
     open_keys = materialize(open_keys, "open-keys")
@@ -98,7 +106,8 @@ def _candidates(docs: DataFrame, percent: int, words: int) -> tuple[DataFrame, D
     unnamed = unnamed.join(first.where("doc_id is null").select("key"), "key").dropDuplicates(["key"])
     texts = materialize(texts.unionByName(unnamed), "open-texts")
     sets = texts.select("key", gram_sets(F.col("text"), words).alias("grams")).where(F.xxhash64("grams") == F.col("key")).dropDuplicates(["key"])
-    return members, materialize(sets.select("key", F.size("grams").alias("n"), "grams"), "open-sets")
+    blocks = [_block("grams", i).alias(name) for i, name in enumerate(BLOCKS)]
+    return members, materialize(sets.select("key", F.size("grams").alias("n"), *blocks), "open-sets")
 
 
 def _rare_columns(sets: DataFrame, percent: int) -> DataFrame:
@@ -107,7 +116,8 @@ def _rare_columns(sets: DataFrame, percent: int) -> DataFrame:
     ``after`` counts the n-grams of the set from this one on: all that it can
     share with a set with which it has no rarer one in common.
     """
-    rows = sets.select("key", "n", F.explode("grams").alias("gram")).withColumn("holders", _holders()).where("holders > 1")
+    rows = sets.select("key", "n", F.explode(F.concat(*BLOCKS)).alias("gram"))
+    rows = rows.join(rows.groupBy("gram").agg(F.count("*").alias("holders")).where("holders > 1"), "gram")
     each = Window.partitionBy("key")
     rows = rows.withColumn("known", F.count("*").over(each)).where(F.col("known") >= _least_shared(F.col("n"), percent))
     place = F.col("n") - F.col("known") + F.row_number().over(each.orderBy("holders", "gram"))
@@ -115,25 +125,40 @@ def _rare_columns(sets: DataFrame, percent: int) -> DataFrame:
     return rows.select("gram", "key", "n", "known", (F.col("n") - F.col("place") + 1).alias("after"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``key, other`` whose intersection is large enough."""
-    rows = pairs.join(sets.select("key", "n", "grams"), "key")
-    others = sets.select(F.col("key").alias("other"), F.col("n").alias("m"), F.col("grams").alias("with"))
-    overlap = F.size(F.array_intersect("grams", "with"))
-    rows = rows.join(others, "other").select("key", "other", "n", "m", overlap.alias("overlap"))
-    return rows.where(100 * F.col("overlap") >= percent * (F.col("n") + F.col("m") - F.col("overlap"))).select("key", "other")
+def _entries(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``key, other`` of ``pairs(key, n, other, m)`` whose entry in the product is large enough.
+
+    Overlaps add up block by block. A pair goes once its overlap and the columns
+    still to come are too few; after the last block that is the exact test.
+    """
+    rows = pairs.select("*", F.lit(0).alias("overlap"), F.col("n").alias("left"), F.col("m").alias("other_left"))
+    for block in BLOCKS:
+        mine = sets.select("key", F.col(block).alias("mine"))
+        theirs = sets.select(F.col("key").alias("other"), F.col(block).alias("theirs"))
+        rows = rows.join(theirs, "other").join(mine, "key").select(
+            *["key", "n", "other", "m"],
+            (F.col("overlap") + F.size(F.array_intersect("mine", "theirs"))).alias("overlap"),
+            (F.col("left") - F.size("mine")).alias("left"),
+            (F.col("other_left") - F.size("theirs")).alias("other_left"),
+        )
+        most = F.col("overlap") + F.least("left", "other_left")
+        rows = rows.where((100 + percent) * most >= percent * (F.col("n") + F.col("m")))
+    return rows.select("key", "other")
+
+
+def _pairs(rows: DataFrame) -> DataFrame:
+    """Each pair of ``rows(a, b)`` once."""
+    return rows.select("a.key", "a.n", F.col("b.key").alias("other"), F.col("b.n").alias("m")).distinct()
 
 
 def link_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """``key, group`` for every set of ``sets(key, n, grams)`` that has a link; a group's name is its smallest key."""
+    """``key, group`` for every set of ``sets`` that has a link; a group's name is its smallest key."""
     columns = materialize(_rare_columns(sets, percent), "rare-columns")
-    center = F.min(F.struct((F.col("n") - F.col("known")).alias("own"), "key", "n", "known")).over(Window.partitionBy("gram"))
-    near = columns.withColumn("c", center).select(
-        F.struct("key", "n", "known").alias("a"), F.struct("c.key", "c.n", "c.known").alias("b")
-    )
-    pairs = near.where((F.col("a.key") != F.col("b.key")) & _may_link("a", "b", percent))
-    pairs = pairs.select(F.col("a.key").alias("key"), F.col("b.key").alias("other")).distinct()
-    links = materialize(_verified(pairs, sets, percent), "links")
+    center = F.min(F.struct((F.col("n") - F.col("known")).alias("own"), "key", "n", "known"))
+    near = join_spread(columns, columns.groupBy("gram").agg(center.alias("b")), "gram", F.col("key"))
+    near = near.select(F.struct("key", "n", "known").alias("a"), "b")
+    pairs = _pairs(near.where((F.col("a.key") != F.col("b.key")) & _may_link("a", "b", percent)))
+    links = materialize(_entries(pairs, sets, percent), "links")
     groups = linked_groups(links, "key", "other")
 
     grouped = columns.join(groups, "key", "left").withColumn("group", F.coalesce("group", "key"))
@@ -141,15 +166,14 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
     left = materialize(grouped.join(several.select("gram"), "gram"), "open-columns")
     a, b = left.alias("a"), left.alias("b")
     between = (F.col("a.gram") == F.col("b.gram")) & (F.col("a.group") < F.col("b.group")) & _may_link("a", "b", percent, "after")
-    pairs = a.join(b, between).select(F.col("a.key").alias("key"), F.col("b.key").alias("other")).distinct()
-    more = materialize(_verified(pairs, sets, percent), "links")
+    more = materialize(_entries(_pairs(a.join(b, between)), sets, percent), "links")
     return linked_groups(links.unionByName(more), "key", "other")
 
 
 def _grouped(docs: DataFrame, percent: int, words: int) -> DataFrame:
     """``doc_id, n, key, group`` for each row of ``docs``; equal sets have one key and near copies one group."""
     members, sets = _candidates(docs, percent, words)
-    joined = members.join(link_sets(sets, percent), "key", "left")
+    joined = join_spread(members, link_sets(sets, percent), "key", F.col("doc_id"))
     return materialize(joined.select("doc_id", "n", "key", F.coalesce("group", "key").alias("group")), "grouped")
 
 
@@ -165,7 +189,7 @@ def group_near_copies(docs: DataFrame, percent: int = SIMILARITY, words: int = G
     grouped = _grouped(docs, percent, words)
     smallest = grouped.where("n > 0").groupBy("group").agg(F.min("doc_id").alias("first"))
     component = F.when(F.col("n") > 0, F.col("first")).otherwise(F.col("doc_id"))
-    return grouped.join(smallest, "group", "left").select(
+    return join_spread(grouped, smallest, "group", F.col("doc_id")).select(
         "doc_id", F.col("n").cast("long").alias("n_grams"), component.alias("component_id")
     )
 
