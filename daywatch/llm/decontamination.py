@@ -4,7 +4,8 @@ Every benchmark item is cut into windows of ``n`` normalised words. A hash set
 of the windows goes to all tasks, which scan the documents' word windows,
 compare the words themselves where a hash is found, and report what was hit.
 The windows are sent in blocks of bounded size; with more than one block the
-documents are passed over once for each.
+documents are numbered and passed over once for each, and only what a block
+finds is written and joined to them.
 """
 
 from __future__ import annotations
@@ -167,15 +168,27 @@ def find_passages(
     """
     windows = materialize(item_windows(benchmark, n), "benchmark-windows")
     blocks = max(1, -(-windows.count() // block_windows))
-    out = docs.withColumn("found", F.lit(None).cast(FOUND_TYPE))
-    for block in range(blocks):
-        if block:
-            out = materialize(out, "decontamination")
+    nothing = F.lit(None).cast(FOUND_TYPE)
+
+    def scanner(block: int):
         mine = windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)
         index = WindowIndex([tuple(r) for r in mine.select("window", "size", "items").collect()])
-        scan = _scanner(docs.sparkSession.sparkContext.broadcast(index))
-        out = out.withColumn("found", scan(F.col(text), F.col("found")))
-    return out
+        return _scanner(docs.sparkSession.sparkContext.broadcast(index))
+
+    docs = docs.drop("found")
+    if blocks == 1:
+        return docs.withColumn("found", scanner(0)(F.col(text), nothing))
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered")
+    hits = None
+    for block in range(1, blocks):
+        found = rows.select("row", scanner(block)(F.col("document")[text], nothing).alias("found"))
+        more = materialize(found.select("row", "found.items", "found.runs"), "passages").where(F.size("runs") > 0)
+        hits = hits.unionByName(more) if hits else more
+    hits = hits.groupBy("row").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("items", "runs")])
+    none = F.lit(0).cast("long")
+    earlier = F.struct(none.alias("n_words"), none.alias("n_hit"), "items", "runs", F.slice("runs", 1, 0).alias("spans"))
+    joined = rows.join(hits, "row", "left").select("document", F.when(F.col("runs").isNotNull(), earlier).cast(FOUND_TYPE).alias("earlier"))
+    return joined.select("document.*", scanner(0)(F.col("document")[text], F.col("earlier")).alias("found"))
 
 
 def remove_passages(
