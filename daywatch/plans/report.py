@@ -123,13 +123,13 @@ def run_checks(
     have are null; ``unknown_availability`` puts its count in ``tday``.
     With ``materialize`` (the default) the shared listing rollup is written as
     a table in the checkpoint folder before the checks are planned, so the
-    history is scanned once instead of once per listing check. Without
-    ``search_hist`` the search checks are left out.
+    history is scanned once instead of once per listing check. A caller that
+    already has such a rollup passes it as ``product_hist``, with
+    ``materialize=False``. Without ``search_hist`` the search checks are left out.
     """
-    listing = checks.in_regions(two_day_slice(product_hist, as_of), regions)
-    rollup = daily_listing_rollup(listing)
+    rollup = checks.in_regions(two_day_slice(product_hist, as_of), regions)
     if materialize:
-        rollup = materialize_table(rollup, "listing_rollup")
+        rollup = materialize_table(daily_listing_rollup(rollup), "listing_rollup")
     search = None
     if search_hist is not None:
         search = checks.in_regions(two_day_slice(search_hist, as_of), regions, "market")
@@ -309,9 +309,12 @@ def daily_quality_report(
         daily_quality_backfill(product_hist, search_hist, span.start, span.end, out, regions)
         written = read_status(spark, out).where(F.col("report_date").between(lit_date(span.start), lit_date(span.end)))
         return written if regions is None else written.where(F.col("region").isin(list(regions)))
-    exceptions = materialize_table(run_checks(product_hist, search_hist, as_of, regions, materialize=True), "exceptions")
+    # The checks and the list of regions both read the rollup, so the listing history is scanned once.
+    listing = checks.in_regions(two_day_slice(product_hist, as_of), regions)
+    rollup = materialize_table(daily_listing_rollup(listing), "listing_rollup")
+    exceptions = materialize_table(run_checks(rollup, search_hist, as_of, regions, materialize=False), "exceptions")
     if regions is None:
-        scope = default_scope(product_hist, search_hist, as_of)
+        scope = default_scope(rollup, search_hist, as_of)
     else:
         scope = given_scope(spark, as_of, regions)
     status = materialize_table(check_status(exceptions, scope), "status")
