@@ -7,6 +7,8 @@ customers that dominate the snapshot volume.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from daywatch.operators.compare import drop_null_keys, two_day_slice
 STORE = ["region", "online_store"]
 KEY_COLUMNS = ("region", "online_store", "customers_id", "brand_owner", "trusted_rpc", "availability")
 MICROS_PER_DAY = 86_400_000_000
+# Rows that one task compares in the search for repeated listings.
+LISTINGS_PER_TASK = 250_000
 
 
 def missing_store_loads(product_hist: DataFrame, as_of: DateLike) -> DataFrame:
@@ -65,13 +69,17 @@ def duplicate_listing_rows(product_hist: DataFrame) -> DataFrame:
 
     ``n_identical`` counts rows beyond the first that equal an earlier row of
     the group in every column. Rows of a listing are told apart by a 64-bit
-    hash, so only the keys and one number per row cross the network.
+    hash, so only the keys and one number per row cross the network, once.
+    Hardly any listing repeats, so tasks hold nearly a group for each row;
+    more rows make more tasks, not larger ones.
     """
     keys = ["report_date", "online_store", "trusted_rpc"]
     rows = drop_null_keys(product_hist, ["online_store", "trusted_rpc"])
     # The hash skips nulls; the flags keep a value apart from the same value in the next column.
     content = F.xxhash64(*[c for name in rows.columns for c in (F.col(name).isNull(), F.col(name))])
-    copies = rows.groupBy(*keys, content.alias("_row")).agg(F.count(F.lit(1)).alias("_copies"))
+    tasks = math.ceil(product_hist.count() / LISTINGS_PER_TASK) or 1
+    dealt = rows.select(*keys, content.alias("_row")).repartition(tasks, *keys)
+    copies = dealt.groupBy(*keys, "_row").agg(F.count(F.lit(1)).alias("_copies"))
     per_listing = copies.groupBy(*keys).agg(
         F.sum("_copies").cast("bigint").alias("n_rows"),
         F.sum(F.col("_copies") - 1).cast("bigint").alias("n_identical"),

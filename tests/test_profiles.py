@@ -7,6 +7,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from daywatch import jobs
 from daywatch.plans import checks, profiling, report
@@ -41,6 +42,21 @@ def test_repeated_listings(spark):
     assert got == [(TODAY, "Shop UK", "P1", 3, 2), (TODAY, "Shop UK", "P2", 2, 0)]
 
 
+def test_more_listings_are_compared_in_more_tasks(spark):
+    # A made-up history of 300,000 listings, each loaded twice.
+    codes = spark.range(600_000).select((F.col("id") % 300_000).cast("string").alias("trusted_rpc"))
+    rows = listing_frame(spark, [listing()]).drop("trusted_rpc").crossJoin(codes)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 1)
+    try:
+        found = profiling.duplicate_listing_rows(rows).groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)), F.sum("n_rows"), F.sum("n_identical"))
+        per_task = [tuple(r)[1:] for r in found.collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert len(per_task) > 1
+    assert [sum(n) for n in zip(*per_task)] == [300_000, 600_000, 300_000]
+
+
 def test_rows_without_keys(spark):
     rows = [listing(), listing(region=None, trusted_rpc=None), listing(availability=None), listing(trusted_rpc=None)]
     assert rows_of(profiling.null_key_listings(listing_frame(spark, rows))) == [(TODAY, 4, 1, 0, 0, 0, 2, 1)]
