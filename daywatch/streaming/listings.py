@@ -166,13 +166,10 @@ def start_count_stream(
     tables = ListingStreamTables(root)
 
     def on_counts(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds two writes; keep it rather than re-running the micro-batch plan.
-        batch.persist()
-        try:
-            tables.counts.write_batch(batch, batch_id)
-            _reevaluate_void_alerts(tables, batch, batch_id)
-        finally:
-            batch.unpersist()
+        tables.counts.write_batch(batch, batch_id)
+        # Alerts read the few changed counts back in this session, which fits its tasks to their size.
+        # A plan on the batch itself has as many tasks as the stream's state has partitions.
+        _reevaluate_void_alerts(tables, tables.counts.written(spark, batch_id), batch_id)
 
     counts = store_day_counts(read_history_stream(spark, source, "product_hist", files_per_batch))
     return _start(counts, on_counts, f"{tables.checkpoints}/store_day_counts", available_now)

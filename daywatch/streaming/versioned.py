@@ -33,6 +33,7 @@ class VersionedTable:
     """Keyed table at ``path`` with ``schema`` (keys first, then values).
 
     A filter on ``folders``, some of the keys, opens only the files it needs.
+    Each batch writes one file to a folder, so what it changes there must suit one task.
     """
 
     path: str
@@ -52,11 +53,15 @@ class VersionedTable:
     def _snapshots(self, spark: SparkSession) -> PublishedTables:
         return PublishedTables(spark, posixpath.join(self.path, "_snapshots"))
 
+    def _by_folder(self, rows: DataFrame) -> DataFrame:
+        """Rows of a folder together: otherwise every task of a stream writes a file of its own to every folder."""
+        return rows.repartition(*self.folders) if self.folders else rows
+
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Record the new values of the keys in ``rows`` as version ``batch_id``."""
         columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
         (
-            rows.select(*columns, F.lit(int(batch_id)).cast("long").alias(BATCH_COL))
+            self._by_folder(rows.select(*columns, F.lit(int(batch_id)).cast("long").alias(BATCH_COL)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COL, *self.folders)
@@ -71,7 +76,7 @@ class VersionedTable:
         if batch_id - 1 <= int(snapshots.latest().notes.get("batch", -1)):
             return
         folder = snapshots.new_folder()
-        self.current(spark, batch_id).write.partitionBy(*self.folders).parquet(snapshots.full_path(folder))
+        self._by_folder(self.current(spark, batch_id)).write.partitionBy(*self.folders).parquet(snapshots.full_path(folder))
         snapshots.publish({"current": folder}, {"batch": batch_id - 1})
 
     def batches_between(self, spark: SparkSession, after: int, before: int | None) -> list[str]:
@@ -82,6 +87,14 @@ class VersionedTable:
         numbers = [int(name.removeprefix(f"{BATCH_COL}=")) for name in names if name.startswith(f"{BATCH_COL}=")]
         return [posixpath.join(self.path, f"{BATCH_COL}={n}") for n in sorted(numbers) if after < n and (before is None or n < before)]
 
+    def written(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """What one batch recorded: the keys it changed, with their new values."""
+        folders = self.batches_between(spark, batch_id - 1, batch_id + 1)
+        if not folders:
+            return spark.createDataFrame([], self.schema)
+        rows = spark.read.schema(self.stored_schema).option("basePath", self.path).parquet(*folders)
+        return rows.select(*self.schema.names)
+
     def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The latest value of every key, or that from before a recent batch."""
         snapshots = self._snapshots(spark)

@@ -4,6 +4,7 @@ union-find, and approximate aggregates against exact ones within their stated bo
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
 import os
 import uuid
@@ -66,6 +67,17 @@ def test_stream_over_shared_tables_equals_batch(spark, scratch_dir):
     assert spark_rows(stream.void_spike_alerts(spark, root)) == spark_rows(history.void_spike_history(product_hist))
 
 
+def test_a_batch_writes_few_files_however_many_partitions_its_state_has(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, f"stream-{uuid.uuid4().hex[:8]}")
+    rows = [listing(online_store=f"store {i}", availability="void", report_date=day) for i in range(40) for day in (YDAY, TODAY)]
+    source = _arrivals(spark, folder, [rows])
+    stream.start_count_stream(spark, source, f"{folder}/out").awaitTermination()
+    for day in (YDAY, TODAY):
+        assert len(glob.glob(f"{folder}/out/store_day_counts/_batch=0/report_date={day}/*.parquet")) == 1
+    assert len(glob.glob(f"{folder}/out/void_alerts/_batch=0/*.parquet")) == 1
+    assert stream.listing_counts(spark, f"{folder}/out").count() == 80
+
+
 def _union_find(links: list[tuple[int, str]]) -> dict[int, int]:
     parent: dict[object, object] = {}
 
