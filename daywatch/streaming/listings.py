@@ -117,38 +117,32 @@ class ListingStreamTables:
         return f"{self.root}/_checkpoints"
 
 
+def void_alerts_around(changed: DataFrame, counts: DataFrame) -> DataFrame:
+    """The void rise rule for every (date, store) whose day or previous day is in ``changed``.
+
+    ``counts`` holds the current counts of these days and their neighbours. Both
+    days of a store meet in one grouping, as in the daily checks: a join would
+    collect and broadcast the counts in every batch.
+    """
+    rows = counts.withColumn("changed", F.lit(False)).unionByName(changed.withColumn("changed", F.lit(True)))
+    rows = drop_null_keys(rows, ["region", "online_store"]).withColumn("age", F.explode(F.array(F.lit(0), F.lit(1))))
+    day = F.date_add("report_date", F.col("age")).alias("report_date")
+    # A changed count is in both tables with the same value.
+    aligned = rows.groupBy(day, "region", "online_store").agg(
+        F.coalesce(F.max(F.when(F.col("age") == 0, F.col("n_void"))), F.lit(0)).alias("tday"),
+        F.coalesce(F.max(F.when(F.col("age") == 1, F.col("n_void"))), F.lit(0)).alias("yday"),
+        F.max("changed").alias("changed"),
+    )
+    return aligned.where("changed").drop("changed").withColumn("fires", rules.rise_rule("tday", "yday"))
+
+
 def _reevaluate_void_alerts(tables: ListingStreamTables, changed: DataFrame, batch_id: int) -> None:
-    """Recompute the void rise rule for every (date, store) whose day or previous day changed."""
-    spark = changed.sparkSession
-    stores = drop_null_keys(changed, ["region", "online_store"])
-    affected = stores.select(F.col("report_date").alias("d"), "region", "online_store").union(
-        stores.select(F.date_add("report_date", 1).alias("d"), "region", "online_store")
-    ).distinct()
+    """Recompute the alerts of every (date, store) whose day or previous day changed."""
     # At most one value for each calendar day comes to the driver.
-    days = [r.report_date for r in stores.select("report_date").distinct().collect() if r.report_date]
+    days = [r.report_date for r in changed.select("report_date").distinct().collect() if r.report_date]
     near = sorted({day + dt.timedelta(days=n) for day in days for n in (-1, 0, 1)})
-    counts = tables.counts.current(spark).where(F.col("report_date").isin(near))
-    counts = drop_null_keys(counts, ["region", "online_store"])
-    today = counts.select(
-        F.col("report_date").alias("d"), "region", "online_store", F.col("n_void").alias("tday")
-    )
-    yesterday = counts.select(
-        F.date_add("report_date", 1).alias("d"), "region", "online_store", F.col("n_void").alias("yday")
-    )
-    keys = ["d", "region", "online_store"]
-    evaluated = (
-        affected.join(today, keys, "left")
-        .join(yesterday, keys, "left")
-        .select(
-            F.col("d").alias("report_date"),
-            "region",
-            "online_store",
-            F.coalesce("tday", F.lit(0)).alias("tday"),
-            F.coalesce("yday", F.lit(0)).alias("yday"),
-        )
-        .withColumn("fires", rules.rise_rule("tday", "yday"))
-    )
-    tables.void_alerts.write_batch(evaluated, batch_id)
+    counts = tables.counts.current(changed.sparkSession).where(F.col("report_date").isin(near))
+    tables.void_alerts.write_batch(void_alerts_around(changed, counts), batch_id)
 
 
 def _start(

@@ -26,6 +26,8 @@ from daywatch.sources.published import PublishedTables
 
 BATCH_COL = "_batch"
 SNAPSHOT_EVERY = 50
+# Tasks that write a batch to its folders. A stream's own number of partitions fits its state, not these few rows.
+FOLDER_WRITERS = 16
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ class VersionedTable:
 
     def _by_folder(self, rows: DataFrame) -> DataFrame:
         """Rows of a folder together: otherwise every task of a stream writes a file of its own to every folder."""
-        return rows.repartition(*self.folders) if self.folders else rows
+        return rows.repartition(FOLDER_WRITERS, *self.folders) if self.folders else rows
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Record the new values of the keys in ``rows`` as version ``batch_id``."""

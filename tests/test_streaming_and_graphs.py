@@ -78,6 +78,20 @@ def test_a_batch_writes_few_files_however_many_partitions_its_state_has(spark, s
     assert stream.listing_counts(spark, f"{folder}/out").count() == 80
 
 
+def test_alerts_are_evaluated_around_changed_days_without_a_join(spark):
+    def counts(*rows):
+        return spark.createDataFrame([(day, "UK", store, n, n, n) for day, store, n in rows], stream.STORE_DAY_COUNTS)
+
+    before = YDAY - dt.timedelta(days=1)
+    changed = counts((YDAY, "a", 30), (YDAY, None, 90))
+    current = counts((before, "a", 5), (YDAY, "a", 30), (YDAY, None, 90), (TODAY, "a", 60), (TODAY, "b", 70))
+    alerts = stream.void_alerts_around(changed, current)
+    found = {(r.report_date, r.online_store, r.tday, r.yday, r.fires) for r in alerts.collect()}
+    assert found == {(YDAY, "a", 30, 5, True), (TODAY, "a", 60, 30, True)}
+    plan = alerts._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Broadcast" not in plan
+
+
 def _union_find(links: list[tuple[int, str]]) -> dict[int, int]:
     parent: dict[object, object] = {}
 
