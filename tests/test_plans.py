@@ -8,10 +8,11 @@ import uuid
 import pytest
 
 from daywatch import jobs
+from daywatch.operators.compare import DateSpan
 from daywatch.plans import checks, report
 from daywatch.sources import ingest
 
-from .builders import TODAY
+from .builders import TODAY, YDAY
 from .conftest import data_dir
 
 SIMPLE = [
@@ -43,6 +44,13 @@ def test_simple_check_plan(spark, name):
     assert plan.count("Exchange hashpartitioning") == 1, plan
 
 
+def test_search_coverage_shuffles_the_history_once(spark):
+    search_hist = jobs.load_tables(spark, data_dir("sf0.001")).search_hist
+    for days in (TODAY, DateSpan(YDAY, TODAY)):
+        plan = _plan(checks.search_term_coverage_shift(search_hist, days))
+        assert plan.count("Exchange hashpartitioning") == 1, plan
+
+
 def test_scan_reads_only_the_needed_columns(spark):
     product_hist = jobs.load_tables(spark, data_dir("sf0.001")).product_hist
     plan = _plan(checks.void_spike_by_store(product_hist, TODAY))
